@@ -80,3 +80,19 @@ def vendor_key(c) -> Column:
 def whole_days_between(start, end) -> Column:
     """Whole elapsed days from ``start`` to ``end``, truncated."""
     return F.timestamp_diff("DAY", col(start), col(end))
+
+
+def order_date_value(df) -> Column:
+    """The order date of ``df`` as a timestamp, whether raw text or already parsed."""
+    kind = dict(df.dtypes).get("order_date", "string")
+    if kind.startswith("timestamp") or kind == "date":
+        return F.col("order_date").cast("timestamp_ntz")
+    return parse_order_date("order_date")
+
+
+def real_days_value(df) -> Column:
+    """Real shipping days of ``df`` as an int, whether raw text or already parsed."""
+    kind = dict(df.dtypes).get("days_for_shipping_real", "string")
+    if kind in ("int", "bigint", "smallint"):
+        return F.col("days_for_shipping_real").cast("int")
+    return parse_whole_number("days_for_shipping_real")

@@ -57,7 +57,7 @@ class DelayParams:
 
 def latest_date(order_lines: DataFrame):
     """The latest readable order date, as a Python value (one scalar)."""
-    return order_lines.agg(F.max(C.parse_order_date("order_date"))).first()[0]
+    return order_lines.agg(F.max(C.order_date_value(order_lines))).first()[0]
 
 
 def base_columns(lines: DataFrame, as_of: dt.datetime | None) -> DataFrame:
@@ -66,7 +66,7 @@ def base_columns(lines: DataFrame, as_of: dt.datetime | None) -> DataFrame:
     out = lines.select(
         "line_id", "product_name", C.clean_status("order_status").alias("status"),
         F.col("late_delivery_risk").alias("label"),
-        order_age_days(C.parse_order_date("order_date"), as_of_col).cast("double").alias("days_since_order"),
+        order_age_days(C.order_date_value(lines), as_of_col).cast("double").alias("days_since_order"),
         *[C.number_or(c, 0.0).alias(c) for c in NUMERIC_FEATURES if c != "days_since_order"],
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CATEGORICAL_FEATURES],
         C.nan_to_null("sales").alias("raw_sales"))

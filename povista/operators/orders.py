@@ -23,13 +23,19 @@ ENRICHED_COLUMNS = (
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``; repeated deliveries of a line are dropped.
+    """One row per ``line_id``: its first delivery (earliest ``loaded_at``).
 
-    Repeated deliveries carry equal values apart from ``loaded_at``, so any
-    copy represents the line. The aggregate runs map-side first, and column
-    pruning keeps the shuffle to the columns a caller goes on to use.
+    Each column is taken with its own ``min_by`` aggregate, so the
+    aggregation runs map-side first and column pruning drops every column a
+    caller does not go on to use: the shuffle carries only those columns.
+    Tables without ``loaded_at`` (already one row per line) just drop
+    duplicate keys.
     """
-    return order_lines.drop("loaded_at").dropDuplicates(["line_id"])
+    if "loaded_at" not in order_lines.columns:
+        return order_lines.dropDuplicates(["line_id"])
+    others = [c for c in order_lines.columns if c not in ("line_id", "loaded_at")]
+    return order_lines.groupBy("line_id").agg(
+        *[F.min_by(c, "loaded_at").alias(c) for c in others])
 
 
 def latest_order_date(lines: DataFrame):

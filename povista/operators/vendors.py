@@ -220,3 +220,83 @@ def validate_vendor_offers(vendor_offers: DataFrame, vendor_pool: DataFrame) ->
         for rule in VENDOR_RULES])
     return (keyed.select("offer_id", F.inline(F.filter(items, lambda x: x["broken"])))
             .select("offer_id", "rule", "raw_value"))
+
+
+def product_catalogue(lines: DataFrame) -> DataFrame:
+    """Distinct non-null products with the category of their smallest-id line
+    that has one (empty string if none). One partial aggregation."""
+    first = F.min(F.when(F.col("category_name").isNotNull(), F.struct("line_id", "category_name")))
+    return (lines.where(F.col("product_name").isNotNull()).groupBy("product_name")
+            .agg(first.alias("_f"))
+            .select("product_name", F.coalesce(F.col("_f.category_name"), F.lit("")).alias("category")))
+
+
+def _pick_distinct(m, seed, key) -> list:
+    """Three distinct indices in [0, m), uniform without replacement.
+
+    Each later draw is taken among the indices not yet used and shifted
+    past them, so no candidate list is ever materialised.
+    """
+    from povista.functions.draws import draw_index
+    i0 = draw_index(m, F.lit(seed), F.lit("vendor-0"), key)
+    j1 = draw_index(m - 1, F.lit(seed), F.lit("vendor-1"), key)
+    i1 = j1 + (j1 >= i0).cast("int")
+    lo, hi = F.least(i0, i1), F.greatest(i0, i1)
+    j2 = draw_index(m - 2, F.lit(seed), F.lit("vendor-2"), key)
+    t = j2 + (j2 >= lo).cast("int")
+    i2 = t + (t >= hi).cast("int")
+    return [i0, i1, i2]
+
+
+def build_alternate_vendors(lines: DataFrame, vendor_pool: DataFrame, place_pool: DataFrame,
+                            seed: int = 42) -> DataFrame:
+    """Two or three distinct pool vendors per product with drawn terms.
+
+    Every draw hashes (seed, product name, rank), so reruns under any
+    partitioning give the same table. Ranges: price 500-50,000 (2 places),
+    lead time 3-21 days, on-time rate 70-99% (1 place).
+    """
+    from povista.functions.draws import draw_index, uniform
+    from povista.operators.orders import draw_places
+    pool = vendor_pool.select("vendor_id", "vendor_name").withColumn(
+        "_idx", F.row_number().over(Window.orderBy("vendor_id")) - 1)
+    pool = sized_broadcast(pool)
+    m = vendor_pool.agg(F.count("*")).scalar()
+    products = product_catalogue(lines)
+    key = F.col("product_name")
+    k = F.least(F.lit(2) + (uniform(F.lit(seed), F.lit("k"), key) < 0.5).cast("int"), m.cast("int"))
+    picks = _pick_distinct(m, seed, key)
+    chosen = F.slice(F.array(*[F.struct(F.lit(r + 1).alias("preference_rank"), p.alias("_idx"))
+                               for r, p in enumerate(picks)]), 1, k)
+    rows = products.select("product_name", "category", F.inline(chosen))
+    rows = rows.join(pool.select("_idx", "vendor_name"), "_idx", "inner")
+    rows = draw_places(rows, place_pool, ["product_name", "preference_rank"], seed,
+                       "vendor_state", "vendor_city")
+
+    def u(tag):
+        return uniform(F.lit(seed), F.lit(tag), "product_name", "preference_rank")
+
+    return rows.select(
+        "product_name", "category", "vendor_name", "vendor_state", "vendor_city",
+        F.round(F.lit(500.0) + u("price") * 49_500.0, 2).alias("base_price_inr"),
+        (F.lit(3) + draw_index(19, F.lit(seed), F.lit("lead"), "product_name", "preference_rank"))
+        .cast("int").alias("lead_time_days"),
+        F.round(F.lit(70.0) + u("on-time") * 29.0, 1).alias("on_time_rate_pct"),
+        F.col("preference_rank").cast("int").alias("preference_rank"))
+
+
+QUOTE_TABLE_COLUMNS = ("product_name", "vendor_name", "offer_id", "category", "vendor_state",
+                       "vendor_city", "base_price_inr", "lead_time_days", "on_time_rate_pct",
+                       "preference_rank", "quoted_at", "quotes")
+
+
+def merge_quotes(log: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """The quote log with incoming quotes added; each ``offer_id`` once.
+
+    Keeping the log (not only the winners) makes the upsert idempotent and
+    order-free: replaying quotes, or applying them in another order, yields
+    the same log and so the same quotes in force.
+    """
+    cols = incoming.columns
+    merged = incoming if log is None else log.select(*cols).unionByName(incoming)
+    return merged.dropDuplicates(["offer_id"])

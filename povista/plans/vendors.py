@@ -57,3 +57,27 @@ def validate_vendor_offers(spark: SparkSession, source: str) -> DataFrame:
     out = write_and_read(q, output(spark, source, "vendor_quarantine"))
     report_counts(out, "rule", "vendor quarantine per rule")
     return out
+
+
+def build_alternate_vendors(spark: SparkSession, source: str, seed: int = 42,
+                            lines: DataFrame | None = None) -> DataFrame:
+    """Draw the alternate-vendor table from the order catalogue and replace it whole."""
+    t = tables(spark, source)
+    built = V.build_alternate_vendors(t.order_lines if lines is None else lines,
+                                      t.vendor_pool, t.place_pool, seed)
+    return write_and_read(built, output(spark, source, "alternate_vendors"))
+
+
+def upsert_vendor_quotes(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the landed quotes into the table of quotes in force.
+
+    The quote log (each offer once) and the table derived from it are
+    committed as new versions; replaying quotes changes neither.
+    """
+    from povista.sources import storage
+    t = tables(spark, source)
+    log_path = output(spark, source, "vendor_quotes/log")
+    current_log = storage.read_latest(spark, log_path)
+    merged = write_and_read(V.merge_quotes(current_log, t.vendor_offers), log_path)
+    in_force = V.quotes_in_force(merged, t.vendor_pool).select(*V.QUOTE_TABLE_COLUMNS)
+    return write_and_read(in_force, output(spark, source, "vendor_quotes/in_force"))
