@@ -34,6 +34,8 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     if "loaded_at" not in order_lines.columns:
         return order_lines.dropDuplicates(["line_id"])
     others = [c for c in order_lines.columns if c not in ("line_id", "loaded_at")]
+    if not others:
+        return order_lines.select("line_id").distinct()
     return order_lines.groupBy("line_id").agg(
         *[F.min_by(c, "loaded_at").alias(c) for c in others])
 

@@ -1,8 +1,9 @@
 """CSV export of the enriched orders table, verified by reading it back.
 
 Files get one header line and no index. Values holding a comma, quote or
-line break are quoted, with quotes doubled inside. A null is written as an
-empty field and an empty string as "", so the two stay distinct.
+line break are quoted, with quotes doubled inside. A null is written as the
+conventional marker \\N and an empty string as "", so the two stay distinct
+when read back (a reader treats an unmarked empty field as null).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from povista.sources import storage
 
 CSV_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+    "header": "true", "quote": '"', "escape": '"', "nullValue": "\\N",
     "encoding": "UTF-8", "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
