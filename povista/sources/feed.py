@@ -115,3 +115,46 @@ def parse_feed(feed: DataFrame, check_collisions: bool = True) -> tuple[DataFram
         cols.append(_typed(value, typ).cast(typ).alias(out))
     rows = good.select("file_name", "line_no", *cols)
     return rows, quarantine
+
+
+def canonical_rows(df: DataFrame, names: list[str]) -> DataFrame:
+    """Typed canonical columns from string columns named as in a header."""
+    lowered = [n.lower() for n in names]
+    cols = []
+    for out, typ, accepted in FEED_COLUMNS:
+        source = next((names[lowered.index(a.lower())] for a in accepted if a.lower() in lowered), None)
+        if source is None:
+            cols.append(F.lit(None).cast(typ).alias(out))
+            continue
+        raw = F.trim(F.col(f"`{source}`"))
+        value = F.when(~raw.isin(*MISSING_VALUES), raw)
+        cols.append(_typed(value, typ).cast(typ).alias(out))
+    return df.select(*cols)
+
+
+def normalised_header(names: list[str]) -> list[str]:
+    """Header names normalised as the feed rules state; fails on collisions."""
+    import re
+    out = []
+    for n in names:
+        m = re.sub(r"[^A-Za-z0-9_]", "_", n.strip())
+        out.append(re.sub(r"_+", "_", m).strip("_"))
+    seen = {}
+    for raw, n in zip(names, out):
+        if n.lower() in seen:
+            raise HeaderCollision(f"headers '{seen[n.lower()]}' and '{raw}' both normalise to '{n}'")
+        seen[n.lower()] = raw
+    return out
+
+
+def read_order_csv(spark, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Read order CSV files that share one header into canonical typed rows.
+
+    Every column is read as text (no inference), the header is normalised
+    and matched to the canonical names, and values are parsed with the feed
+    rules. Spark's CSV reader names this encoding ISO-8859-1, not latin-1.
+    """
+    raw = (spark.read.option("header", "true").option("encoding", encoding).option("quote", '"')
+           .option("escape", '"').option("multiLine", "true").option("inferSchema", "false").csv(path))
+    names = normalised_header(raw.columns)
+    return canonical_rows(raw.toDF(*names), names)

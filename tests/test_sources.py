@@ -48,3 +48,14 @@ def test_csv_round_trip_keeps_odd_text(spark):
     path = write_csv(df, tempfile.mkdtemp(prefix="run-"))
     back = read_csv(spark, path, schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_order_csv_files_read_with_latin1_and_aliases(spark, tmp_path):
+    # Made-up order file in Latin-1 with alternative header spellings.
+    text = ('Order Id,Order Date,Shipment mode,Product Category Name,Product Name,Order Item Total\n'
+            '5,1/2/2024 7:30,Same Day,Tools,Caf\xe9 Mug,NA\n')
+    (tmp_path / "orders.csv").write_bytes(text.encode("latin-1"))
+    from povista.sources.feed import read_order_csv
+    r = read_order_csv(spark, str(tmp_path / "orders.csv")).first()
+    assert r["order_id"] == 5 and r["product_name"] == "Café Mug" and r["sales"] is None
+    assert r["shipping_mode"] == "Same Day" and r["order_date"] == dt.datetime(2024, 1, 2, 7, 30)
