@@ -164,13 +164,12 @@ class TrainingResult:
     class_counts: dict
 
 
-def train(order_lines: DataFrame, params: DelayParams = DelayParams()) -> TrainingResult:
-    """Fit the classifier on resolved lines and evaluate it.
+def training_data(order_lines: DataFrame, params: DelayParams):
+    """Code tables, reference date and the persisted, assembled training rows.
 
     The holdout is the first 20% of each class and the cross-validation
     folds are class rank modulo 5, with ranks taken in the order of a seeded
     hash of the line id (exact, stratified, and independent of partitioning).
-    The holdout fit and the fold fits run concurrently as separate Spark jobs.
     """
     spark = order_lines.sparkSession
     lines = distinct_lines(order_lines)
@@ -189,14 +188,38 @@ def train(order_lines: DataFrame, params: DelayParams = DelayParams()) -> Traini
     partitions = max(1, min(spark.sparkContext.defaultParallelism, total // 20_000 + 1))
     data = _stable_input(data, partitions).persist()
     class_counts = {r["label"]: r["count"] for r in data.groupBy("label").count().collect()}
+    return codes, as_of, data, class_counts
 
-    def fit(train_df):
-        return _classifier(params).fit(train_df)
 
-    jobs = [data.where(~F.col("is_test"))] + [
-        data.where(F.col("fold") != k) for k in range(params.folds)]
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        models = list(pool.map(fit, jobs))
+def _fit_all(params: DelayParams, frames: list[DataFrame]) -> list[GBTClassificationModel]:
+    """Fit one model per frame, concurrently, as separate Spark jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        return list(pool.map(lambda df: _classifier(params).fit(df), frames))
+
+
+def cv_metrics(data: DataFrame, models: list[GBTClassificationModel]) -> list[tuple[str, float]]:
+    """Mean and population deviation of the fold AUCs."""
+    aucs = []
+    for k, m in enumerate(models):
+        fold = m.transform(data.where(F.col("fold") == k))
+        aucs.append(M.roc_auc(fold.withColumn("p", probability(fold)), "label", "p"))
+    mean = sum(aucs) / len(aucs)
+    std = (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5
+    return [("cv_auc_mean", mean), ("cv_auc_std", std)]
+
+
+def train(order_lines: DataFrame, params: DelayParams = DelayParams(),
+          cross_validate: bool = True) -> TrainingResult:
+    """Fit the classifier on resolved lines and evaluate it on the holdout.
+
+    With ``cross_validate`` the fold models are fitted alongside the
+    holdout model, all concurrently.
+    """
+    codes, as_of, data, class_counts = training_data(order_lines, params)
+    frames = [data.where(~F.col("is_test"))]
+    if cross_validate:
+        frames += [data.where(F.col("fold") != k) for k in range(params.folds)]
+    models = _fit_all(params, frames)
     gbt = models[0]
 
     test = gbt.transform(data.where(F.col("is_test")))
@@ -208,19 +231,22 @@ def train(order_lines: DataFrame, params: DelayParams = DelayParams()) -> Traini
                  for r in M.confusion_matrix(test, "label", "pred").collect()]
     report = M.classification_report(confusion)
     accuracy = next(r["precision"] for r in report if r["cls"] == "accuracy")
-
-    fold_aucs = []
-    for k, m in enumerate(models[1:]):
-        fold = m.transform(data.where(F.col("fold") == k))
-        fold_aucs.append(M.roc_auc(fold.withColumn("p", probability(fold)), "label", "p"))
-    mean = sum(fold_aucs) / len(fold_aucs)
-    std = (sum((a - mean) ** 2 for a in fold_aucs) / len(fold_aucs)) ** 0.5
+    metrics = [("holdout_auc", auc), ("holdout_log_loss", loss), ("holdout_accuracy", accuracy)]
+    if cross_validate:
+        metrics += cv_metrics(data, models[1:])
     test.unpersist()
     data.unpersist()
 
     importances = sorted(zip(FEATURE_COLUMNS, gbt.featureImportances.toArray().tolist()),
                          key=lambda kv: -kv[1])[:15]
-    metrics = [("holdout_auc", auc), ("holdout_log_loss", loss), ("holdout_accuracy", accuracy),
-               ("cv_auc_mean", mean), ("cv_auc_std", std)]
     return TrainingResult(DelayModel(codes, gbt, as_of, params), metrics, confusion, report,
                           importances, class_counts)
+
+
+def cross_validate_only(order_lines: DataFrame, params: DelayParams = DelayParams()) -> list[tuple[str, float]]:
+    """Cross-validation metrics alone, for a model already trained and saved."""
+    _, _, data, _ = training_data(order_lines, params)
+    models = _fit_all(params, [data.where(F.col("fold") != k) for k in range(params.folds)])
+    out = cv_metrics(data, models)
+    data.unpersist()
+    return out

@@ -22,13 +22,15 @@ def model_folder(spark: SparkSession, source: str, params: DelayParams) -> str:
     return output(spark, source, f"models/delay/{params.tag()}")
 
 
-def train_and_save(spark: SparkSession, source: str, params: DelayParams) -> str:
+def train_and_save(spark: SparkSession, source: str, params: DelayParams,
+                   cross_validate: bool) -> str:
     """Train, evaluate and commit the model with its evaluation tables."""
-    result = D.train(tables(spark, source).order_lines, params)
+    result = D.train(tables(spark, source).order_lines, params, cross_validate)
     log.info("delay training rows per class: %s", result.class_counts)
     path = storage.new_version(model_folder(spark, source, params))
     result.model.save(path)
-    spark.createDataFrame(result.metrics, "metric string, value double").write.parquet(f"{path}/metrics")
+    holdout = [m for m in result.metrics if m[0].startswith("holdout")]
+    spark.createDataFrame(holdout, "metric string, value double").write.parquet(f"{path}/metrics")
     spark.createDataFrame(result.confusion, "actual int, predicted int, count long").write.parquet(
         f"{path}/confusion")
     spark.createDataFrame([(r["cls"], r["precision"], r["recall"], r["f1"], r["support"])
@@ -37,15 +39,25 @@ def train_and_save(spark: SparkSession, source: str, params: DelayParams) -> str
                           ).write.parquet(f"{path}/class_report")
     spark.createDataFrame(result.importances, "feature string, importance double").write.parquet(
         f"{path}/importances")
+    spark.createDataFrame([(int(k), int(v)) for k, v in result.class_counts.items()],
+                          "label int, rows long").write.parquet(f"{path}/class_counts")
     storage.mark_committed(spark, path)
+    cv = [m for m in result.metrics if m[0].startswith("cv_")]
+    if cv:
+        storage.write_version(spark.createDataFrame(cv, "metric string, value double"),
+                              cv_folder(spark, source, params))
     return path
 
 
+def cv_folder(spark: SparkSession, source: str, params: DelayParams) -> str:
+    return output(spark, source, f"models/delay_cv/{params.tag()}")
+
+
 def saved_model_path(spark: SparkSession, source: str, params: DelayParams = DelayParams(),
-                     retrain: bool = False) -> str:
+                     retrain: bool = False, cross_validate: bool = False) -> str:
     """The committed model for this data and these settings, trained if missing."""
     path = None if retrain else storage.latest_version(spark, model_folder(spark, source, params))
-    return path or train_and_save(spark, source, params)
+    return path or train_and_save(spark, source, params, cross_validate)
 
 
 def load_model(spark: SparkSession, source: str, params: DelayParams = DelayParams()) -> DelayModel:
@@ -56,11 +68,17 @@ def train_delay_model(spark: SparkSession, source: str, params: DelayParams = De
                       retrain: bool = False) -> DataFrame:
     """Holdout and cross-validation metrics of the saved classifier.
 
-    Training is deterministic for given data and settings, so a committed
-    model for them is reused unless ``retrain`` is set.
+    Training is deterministic for given data and settings, so committed
+    results for them are reused unless ``retrain`` is set. The fold models
+    are fitted together with the holdout model when both are missing.
     """
-    path = saved_model_path(spark, source, params, retrain)
-    return spark.read.parquet(f"{path}/metrics")
+    path = saved_model_path(spark, source, params, retrain, cross_validate=True)
+    cv = storage.latest_version(spark, cv_folder(spark, source, params))
+    if cv is None:
+        metrics = D.cross_validate_only(tables(spark, source).order_lines, params)
+        cv = storage.write_version(spark.createDataFrame(metrics, "metric string, value double"),
+                                   cv_folder(spark, source, params))
+    return spark.read.parquet(f"{path}/metrics").unionByName(spark.read.parquet(cv))
 
 
 def delay_feature_table(spark: SparkSession, source: str) -> DataFrame:
