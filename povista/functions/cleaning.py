@@ -14,8 +14,12 @@ PENDING_STATUSES = ("PENDING", "PROCESSING", "PENDING_PAYMENT")
 KNOWN_STATUSES = ("COMPLETE", "CLOSED", "PENDING", "PROCESSING", "PENDING_PAYMENT",
                   "CANCELED", "SUSPECTED_FRAUD")
 
-# Order dates are month/day/year, optionally with a 24-hour time.
-ORDER_DATE_FORMATS = ("M/d/yyyy H:mm", "M/d/yyyy")
+# Order dates are month/day/year, optionally with a 24-hour time: each
+# text shape with the pattern that reads it.
+ORDER_DATE_FORMATS = (
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$", "M/d/yyyy H:mm"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
+)
 
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -43,10 +47,18 @@ def is_known_status(status) -> Column:
 
 
 def parse_order_date(c) -> Column:
-    """Raw order date text to a zone-free timestamp, unreadable text to null."""
+    """Raw order date text to a zone-free timestamp, unreadable text to null.
+
+    Each text goes only to the pattern its shape matches: a failed parse
+    costs an exception inside the formatter, so junk and the other shape
+    never reach it.
+    """
     t = F.trim(col(c))
-    parsed = [F.try_to_timestamp(t, F.lit(fmt)) for fmt in ORDER_DATE_FORMATS]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    out = None
+    for shape, fmt in ORDER_DATE_FORMATS:
+        parsed = F.try_to_timestamp(t, F.lit(fmt))
+        out = F.when(t.rlike(shape), parsed) if out is None else out.when(t.rlike(shape), parsed)
+    return out.cast("timestamp_ntz")
 
 
 def parse_whole_number(c) -> Column:

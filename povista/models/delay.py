@@ -121,7 +121,7 @@ def probability(scored: DataFrame) -> F.Column:
 
 
 class DelayModel:
-    """Code tables, boosted trees and the reference date for order age."""
+    """Code tables, boosted trees and the as-of date for order age."""
 
     def __init__(self, codes: PipelineModel, gbt: GBTClassificationModel,
                  as_of: dt.datetime | None, params: DelayParams):
@@ -165,7 +165,7 @@ class TrainingResult:
 
 
 def training_data(order_lines: DataFrame, params: DelayParams):
-    """Code tables, reference date and the persisted, assembled training rows.
+    """Code tables, as-of date and the persisted, assembled training rows.
 
     The holdout is the first 20% of each class and the cross-validation
     folds are class rank modulo 5, with ranks taken in the order of a seeded

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each job returns.
 
 Each file is named for the job whose result it computes and runs over the
 landed tables registered as views under their table names. Tests compare
@@ -12,6 +12,6 @@ import os
 HERE = os.path.dirname(__file__)
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_result_queries() -> dict[str, str]:
     return {f[:-4]: open(os.path.join(HERE, f)).read()
             for f in sorted(os.listdir(HERE)) if f.endswith(".sql")}

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL."""
+"""Comparing Spark results with expected-result SQL run by DuckDB."""
 
 import decimal
 import math
