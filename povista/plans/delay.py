@@ -151,3 +151,19 @@ def product_risk_summary(spark: SparkSession, source: str) -> DataFrame:
     vendors = vendors_per_product(t.vendor_offers)
     return (g.join(vendors, "product_name", "left")
             .withColumn("vendors", F.coalesce("vendors", F.lit(0)).cast("bigint")))
+
+
+def delay_model_report(spark: SparkSession, source: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the saved model on its holdout,
+    with accuracy and the macro and weighted means."""
+    return spark.read.parquet(f"{saved_model_path(spark, source)}/class_report")
+
+
+def delay_feature_importance(spark: SparkSession, source: str) -> DataFrame:
+    """The 15 most important features of the saved model."""
+    return spark.read.parquet(f"{saved_model_path(spark, source)}/importances")
+
+
+def delay_confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """Holdout counts of actual against predicted class (threshold 0.5)."""
+    return spark.read.parquet(f"{saved_model_path(spark, source)}/confusion")
