@@ -11,6 +11,8 @@ header are quarantined.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, functions as F
 
 from povista.functions import cleaning as C
@@ -84,11 +86,35 @@ def _typed(value: F.Column, to: str) -> F.Column:
     return F.when(number == F.floor(number), number.cast(to))
 
 
-def parse_feed(feed: DataFrame, check_collisions: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Split raw feed lines into (canonical rows, quarantined lines).
+def header_positions(headers: DataFrame) -> DataFrame:
+    """Per file: field count and the 1-based field position of each output column.
+
+    The first accepted header present in a file names the column; a column
+    no header names has no position. Resolved once per file, not per line.
+    """
+    lowered = F.transform("names", lambda n: F.lower(n))
+    cols = []
+    for out, _, accepted in FEED_COLUMNS:
+        pos = F.coalesce(*[F.nullif(F.array_position(lowered, a.lower()), F.lit(0)) for a in accepted])
+        cols.append(pos.cast("int").alias(f"_pos_{out}"))
+    return headers.select("file_name", F.size("names").alias("_fields_expected"), *cols)
+
+
+class ParsedFeed(NamedTuple):
+    rows: DataFrame
+    quarantine: DataFrame
+    lines: DataFrame
 
-    Copies of a line (same file and line number) count once. Header arrays
-    (one short row per file) are joined to data lines after a size check.
+
+def parse_feed(feed: DataFrame, check_collisions: bool = True, cache: bool = False) -> ParsedFeed:
+    """Split raw feed lines into canonical rows and quarantined lines.
+
+    Copies of a line (same file and line number) count once. The per-file
+    header positions (one short row per file) are joined to data lines after
+    a size check. Each stage below is its own projection, so the field
+    split runs once per line and each raw value is parsed once. With
+    ``cache`` the split lines (returned as ``lines``) are persisted, so
+    writing both outputs parses the feed once; unpersist them afterwards.
     """
     feed = feed.dropDuplicates(["file_name", "line_no"])
     headers = file_headers(feed)
@@ -97,24 +123,24 @@ def parse_feed(feed: DataFrame, check_collisions: bool = True) -> tuple[DataFram
         if clash:
             raise HeaderCollision(f"{clash[0]['file_name']}: two headers normalise to '{clash[0]['n']}'")
     data = feed.where(F.col("line_no") > 1).withColumn("fields", F.expr(_unquote_sql()))
-    data = data.join(sized_broadcast(headers), "file_name", "left")
+    data = data.join(sized_broadcast(header_positions(headers)), "file_name", "left")
     empty = F.trim("line_text") == ""
-    wrong = F.col("names").isNull() | (F.size("fields") != F.size("names"))
-    quarantine = data.where(empty | wrong).select(
-        "file_name", "line_no", F.when(empty, "empty_line").otherwise("wrong_field_count").alias("reason"),
-        "line_text")
-    good = data.where(~(empty | wrong))
-    lowered = F.transform("names", lambda n: F.lower(n))
-    cols = []
-    for out, typ, accepted in FEED_COLUMNS:
-        # The first accepted header present in the file names the column.
-        pos = F.coalesce(*[F.nullif(F.array_position(lowered, name.lower()), F.lit(0))
-                           for name in accepted])
-        raw = F.trim(F.when(pos.isNotNull(), F.element_at("fields", pos.cast("int"))))
-        value = F.when(~raw.isin(*MISSING_VALUES), raw)
-        cols.append(_typed(value, typ).cast(typ).alias(out))
-    rows = good.select("file_name", "line_no", *cols)
-    return rows, quarantine
+    wrong = F.col("_fields_expected").isNull() | (F.size("fields") != F.col("_fields_expected"))
+    data = data.withColumn("_bad", F.when(empty, "empty_line").when(wrong, "wrong_field_count"))
+    if cache:
+        data = data.persist()
+    quarantine = data.where(F.col("_bad").isNotNull()).select(
+        "file_name", "line_no", F.col("_bad").alias("reason"), "line_text")
+    good = data.where(F.col("_bad").isNull())
+    names = [out for out, _, _ in FEED_COLUMNS]
+    raw = good.select("file_name", "line_no", *[
+        F.trim(F.when(F.col(f"_pos_{o}").isNotNull(), F.element_at("fields", F.col(f"_pos_{o}")))).alias(o)
+        for o in names])
+    values = raw.select("file_name", "line_no", *[
+        F.when(~F.col(o).isin(*MISSING_VALUES), F.col(o)).alias(o) for o in names])
+    rows = values.select("file_name", "line_no", *[
+        _typed(F.col(o), typ).cast(typ).alias(o) for o, typ, _ in FEED_COLUMNS])
+    return ParsedFeed(rows, quarantine, data)
 
 
 def canonical_rows(df: DataFrame, names: list[str]) -> DataFrame:

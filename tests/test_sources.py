@@ -15,7 +15,7 @@ def feed(spark, lines):
 
 
 def test_headers_are_normalised_and_matched(spark):
-    rows, quarantine = parse_feed(feed(spark, [
+    rows, quarantine, _ = parse_feed(feed(spark, [
         ("f1", 1, ' ORDER ID ,order date (DateOrders),Shipment mode,Product Category Name,"Product Name",Order Item Total'),
         ("f1", 2, '7,1/5/2023,Same Day,Tools,"Hex ""Key"", 5mm",NA'),
         ("f1", 3, '8,TBD, First Class ,?,Plain,"1,000"'),
