@@ -83,7 +83,7 @@ def _typed(value: F.Column, to: str) -> F.Column:
     if to == "double":
         return C.parse_decimal(value, "double")
     number = C.parse_decimal(value, "decimal(38,10)")
-    return F.when(number == F.floor(number), number.cast(to))
+    return F.when(number == F.floor(number), number.try_cast(to))
 
 
 def header_positions(headers: DataFrame) -> DataFrame:
