@@ -28,11 +28,13 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     Each column is taken with its own ``min_by`` aggregate, so the
     aggregation runs map-side first and column pruning drops every column a
     caller does not go on to use: the shuffle carries only those columns.
-    Tables without ``loaded_at`` (already one row per line) just drop
-    duplicate keys.
+
+    A table without ``loaded_at`` is taken to hold one row per line already,
+    as the enriched orders table does, and passes through unchanged: report
+    operators run on it without any shuffle for deduplication.
     """
     if "loaded_at" not in order_lines.columns:
-        return order_lines.dropDuplicates(["line_id"])
+        return order_lines
     others = [c for c in order_lines.columns if c not in ("line_id", "loaded_at")]
     if not others:
         return order_lines.select("line_id").distinct()
@@ -42,7 +44,7 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
 
 def latest_order_date(lines: DataFrame):
     """Scalar subquery: the latest readable order date over all lines."""
-    return lines.agg(F.max(C.parse_order_date("order_date"))).scalar()
+    return lines.agg(F.max(C.order_date_value(lines))).scalar()
 
 
 def order_age_days(order_date, as_of) -> F.Column:
@@ -152,7 +154,7 @@ def order_preview(order_lines: DataFrame, n: int = 2000) -> DataFrame:
     lines = distinct_lines(order_lines)
     return (lines.select(
         "line_id", "order_id", C.clean_status("order_status").alias("order_status"),
-        C.parse_order_date("order_date").alias("order_date"), "product_name",
+        C.order_date_value(lines).alias("order_date"), "product_name",
         C.nan_to_null("sales").alias("sales"))
         .orderBy("line_id").limit(n))
 
