@@ -23,3 +23,14 @@ def test_uncommitted_output_does_not_count(spark):
     assert storage.latest_version(spark, root + "/out") is None
     storage.mark_committed(spark, half)
     assert storage.latest_version(spark, root + "/out") == half
+
+
+def test_status_merge_updates_the_orders_table(spark, sf001):
+    from povista.plans import orders, status
+    from povista.plans.common import output
+    before = orders.ingest_order_lines(spark, sf001)
+    merged = status.merge_status_events(spark, sf001)
+    after = spark.read.parquet(storage.latest_version(spark, output(spark, sf001, "orders")))
+    assert after.count() == before.count()
+    joined = after.join(merged.withColumnRenamed("order_status", "m"), "line_id")
+    assert joined.where("NOT (order_status <=> m)").count() == 0
