@@ -47,19 +47,20 @@ def data_root(spark: SparkSession, source: str) -> str:
     return os.path.join(workspace(spark), "povista", digest)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
 def mark_committed(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     jvm = spark.sparkContext._jvm
     fs.create(jvm.org.apache.hadoop.fs.Path(p, COMMIT_MARKER), True).close()
 
@@ -69,18 +70,21 @@ def new_version(output: str) -> str:
     return os.path.join(output, f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
 
 
-def latest_version(spark: SparkSession, output: str) -> str | None:
-    """The newest committed version of ``output``, or None."""
-    fs, p = _fs(spark, output)
+def committed_versions(spark: SparkSession, output: str) -> list[str]:
+    """Committed version folders of ``output``, oldest first."""
+    fs, p = filesystem(spark, output)
     if not fs.exists(p):
-        return None
-    names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
+        return []
     jvm = spark.sparkContext._jvm
-    for name in names:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(p, name), COMMIT_MARKER)):
-            return os.path.join(output, name)
-    return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return [os.path.join(output, n) for n in names
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(p, n), COMMIT_MARKER))]
+
+
+def latest_version(spark: SparkSession, output: str) -> str | None:
+    """The newest committed version of ``output``, or None."""
+    versions = committed_versions(spark, output)
+    return versions[-1] if versions else None
 
 
 def write_version(df: DataFrame, output: str, fmt: str = "parquet",
