@@ -151,3 +151,40 @@ def test_running_sums_and_ranks_match_brute_force(spark):
     small = running_sum_before(df.withColumn("one", F.lit(1)), ["u", "id"], "one", rows_per_bucket=700)
     got = sorted((r["u"], r["before"]) for r in small.collect())
     assert [b for _, b in got] == list(range(5000))
+
+
+def test_alternate_vendors_are_distinct_in_range_and_repeatable(spark):
+    pool = spark.createDataFrame([(i, f"Vendor {i}", "S") for i in range(38)],
+                                 "vendor_id long, vendor_name string, home_state string")
+    places = spark.createDataFrame([("a1", "A"), ("a2", "A"), ("b1", "B")], "city string, state string")
+    rows = [(i, "COMPLETE", "1/2/2024", "3", 2, 0, f"P{i % 300}", 1.0, 0) for i in range(900)]
+    rows.append((5000, "COMPLETE", "1/2/2024", "3", 2, 0, "Only Null Category", 1.0, 0))
+    df = lines(spark, rows).withColumn(
+        "category_name", F.when(F.col("product_name") == "Only Null Category", None).otherwise(F.col("category_name")))
+    built = V.build_alternate_vendors(df, pool, places, 42)
+    got = built.collect()
+    per = {}
+    for r in got:
+        per.setdefault(r["product_name"], []).append(r)
+    assert len(per) == 301
+    for product, rs in per.items():
+        assert len(rs) in (2, 3) and sorted(r["preference_rank"] for r in rs) == list(range(1, len(rs) + 1))
+        assert len({r["vendor_name"] for r in rs}) == len(rs)
+        for r in rs:
+            assert 500 <= r["base_price_inr"] <= 50_000 and 3 <= r["lead_time_days"] <= 21
+            assert 70 <= r["on_time_rate_pct"] <= 99 and (r["vendor_state"], r["vendor_city"]) in {
+                ("A", "a1"), ("A", "a2"), ("B", "b1")}
+    assert {r["category"] for r in per["Only Null Category"]} == {""}
+    assert 0.3 < sum(len(rs) == 3 for rs in per.values()) / len(per) < 0.7
+    again = V.build_alternate_vendors(df.repartition(5), pool, places, 42).collect()
+    assert sorted(again) == sorted(got)
+    other = V.build_alternate_vendors(df, pool, places, 7).collect()
+    assert sorted(other) != sorted(got)
+
+
+def test_geo_overlay_depends_on_seed(spark):
+    places = spark.createDataFrame([("a1", "A"), ("b1", "B"), ("c1", "C")], "city string, state string")
+    df = spark.range(200).select(F.col("id").alias("line_id"), F.lit(T0).cast("timestamp_ntz").alias("loaded_at"))
+    a = O.geo_overlay_mask(df, places, 1).collect()
+    b = O.geo_overlay_mask(df, places, 2).collect()
+    assert sorted(a) != sorted(b)
