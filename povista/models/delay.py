@@ -27,6 +27,7 @@ from povista.functions.draws import uniform
 from povista.models import metrics as M
 from povista.operators.orders import distinct_lines, order_age_days
 from povista.operators.ranking import rank_within
+from povista.sources.storage import workspace
 
 NUMERIC_FEATURES = (
     "days_for_shipment_scheduled", "days_since_order", "benefit_per_order", "sales",
@@ -179,6 +180,10 @@ def training_data(order_lines: DataFrame, params: DelayParams):
     feats = feature_table(base, codes)
     rows = feats.where(C.is_resolved("status") & F.col("label").isin(0, 1)).withColumns({
         "label_d": F.col("label").cast("double"), "_u": uniform(F.lit(params.seed), "line_id")})
+    # Ranking reads the rows several times; materialise them once in the
+    # shared checkpoint folder instead of recomputing features per pass.
+    workspace(spark)
+    rows = rows.checkpoint()
     ranked = rank_within(rows, "label", ["_u", "line_id"], "class_rank")
     ranked = ranked.withColumns({
         "is_test": F.col("class_rank") < F.round(F.col("class_rank_of") * params.holdout),

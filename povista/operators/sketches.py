@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from povista.functions import cleaning as C
 from povista.operators.orders import distinct_lines
+from povista.sources.storage import workspace
 
 # Quantile sketch accuracy: rank error at most count / accuracy, so groups
 # smaller than the accuracy get exact ranks.
@@ -44,13 +45,17 @@ def top_products(order_lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counting per product combines map-side, so even a product holding a
     third of all lines costs one small partial count per task; the counts
-    are exact, which keeps the share test exact too.
+    are exact, which keeps the share test exact too. The total is the sum
+    of the per-product counts (null product included), read off the grouped
+    table, which is checkpointed once (one row per product) rather than
+    recomputed for a second pass over the lines.
     """
-    lines = distinct_lines(order_lines).select("product_name")
-    total = lines.agg(F.count("*")).scalar()
-    counts = lines.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(
-        F.count("*").alias("approx_lines"))
-    return (counts.withColumn("approx_share", F.col("approx_lines") / total)
+    workspace(order_lines.sparkSession)
+    counts = (distinct_lines(order_lines).select("product_name")
+              .groupBy("product_name").agg(F.count("*").alias("approx_lines"))).checkpoint()
+    total = counts.agg(F.sum("approx_lines")).first()[0] or 0
+    return (counts.where(F.col("product_name").isNotNull())
+            .withColumn("approx_share", F.col("approx_lines") / F.lit(max(total, 1)))
             .where(F.col("approx_share") >= min_share))
 
 
@@ -59,9 +64,11 @@ def approx_cutoff(scored: DataFrame, score: str, rate: float = 0.08) -> DataFram
 
     The cut-off is a population value at rank ceil(rate x n) within a rank
     error of n / 10,000 (exact for fewer than 10,000 rows); the count below
-    it is exact. Both come from one plan, the cut-off as a scalar subquery.
+    it is exact. The score column is checkpointed once; the cut-off is a
+    scalar subquery over it.
     """
-    s = scored.select(F.col(score).alias("s")).where(F.col("s").isNotNull())
+    workspace(scored.sparkSession)
+    s = scored.select(F.col(score).alias("s")).where(F.col("s").isNotNull()).checkpoint()
     cutoff = s.agg(F.percentile_approx("s", rate, QUANTILE_ACCURACY)).scalar()
     return s.agg(F.count("*").alias("pending_lines"),
                  F.first(cutoff).alias("cutoff"),
