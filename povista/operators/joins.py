@@ -17,10 +17,17 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                    materialize: bool = False) -> DataFrame:
     """``df`` marked for broadcast when small enough, else unchanged.
 
     Beyond the bound the join falls back to a shuffle join, where adaptive
-    execution still converts it at run time or splits skewed keys.
+    execution still converts it at run time or splits skewed keys. With
+    ``materialize`` a derived side is checkpointed first, so the size check
+    and the join read it once instead of computing it twice.
     """
+    if materialize:
+        from povista.sources.storage import workspace
+        workspace(df.sparkSession)
+        df = df.checkpoint()
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -113,7 +113,7 @@ def attach_vendors(lines: DataFrame, ranked: DataFrame, vendor_cols: list[str])
     adaptive execution splits the partitions of hot products.
     """
     right = ranked.select("product_name", *vendor_cols)
-    return lines.join(sized_broadcast(right), "product_name", "left")
+    return lines.join(sized_broadcast(right, materialize=True), "product_name", "left")
 
 
 def resource_pending_orders(order_lines: DataFrame, vendor_offers: DataFrame,
