@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from povista.functions import cleaning as C
+from povista.functions.draws import draw_index, uniform
 from povista.functions.formatting import score_tier
 from povista.operators.joins import sized_broadcast
+from povista.operators.orders import distinct_lines, draw_places
 
 # Weights of the vendor score: lead time counts 70%, price 30%.
 WEIGHT_LEAD_TIME = 0.7
@@ -119,7 +121,6 @@ def attach_vendors(lines: DataFrame, ranked: DataFrame, vendor_cols: list[str])
 def resource_pending_orders(order_lines: DataFrame, vendor_offers: DataFrame,
                             vendor_pool: DataFrame, top_n: int = 3) -> DataFrame:
     """Each pending line with the best alternative vendors for its product."""
-    from povista.operators.orders import distinct_lines
     pending = (distinct_lines(order_lines)
                .where(C.is_pending(C.clean_status("order_status")))
                .select("line_id", "product_name"))
@@ -139,7 +140,6 @@ def covered_products(vendor_offers: DataFrame) -> DataFrame:
 
 def vendor_coverage_gaps(order_lines: DataFrame, vendor_offers: DataFrame) -> DataFrame:
     """Products with pending lines and no usable quote, with the value waiting."""
-    from povista.operators.orders import distinct_lines
     pending = (distinct_lines(order_lines)
                .where(C.is_pending(C.clean_status("order_status")) & F.col("product_name").isNotNull())
                .groupBy("product_name").agg(F.count("*").alias("pending_lines"),
@@ -165,7 +165,6 @@ def vendor_quote_history(vendor_offers: DataFrame, vendor_pool: DataFrame) -> Da
 def vendor_exposure(order_lines: DataFrame, vendor_offers: DataFrame,
                     vendor_pool: DataFrame) -> DataFrame:
     """Per vendor: products ranking it first or top three, and first-choice load."""
-    from povista.operators.orders import distinct_lines
     ranked = rank_vendors(quotes_in_force(vendor_offers, vendor_pool), 3)
     pending = (distinct_lines(order_lines)
                .where(C.is_pending(C.clean_status("order_status")) & F.col("product_name").isNotNull())
@@ -237,7 +236,6 @@ def _pick_distinct(m, seed, key) -> list:
     Each later draw is taken among the indices not yet used and shifted
     past them, so no candidate list is ever materialised.
     """
-    from povista.functions.draws import draw_index
     i0 = draw_index(m, F.lit(seed), F.lit("vendor-0"), key)
     j1 = draw_index(m - 1, F.lit(seed), F.lit("vendor-1"), key)
     i1 = j1 + (j1 >= i0).cast("int")
@@ -256,8 +254,6 @@ def build_alternate_vendors(lines: DataFrame, vendor_pool: DataFrame, place_pool
     partitioning give the same table. Ranges: price 500-50,000 (2 places),
     lead time 3-21 days, on-time rate 70-99% (1 place).
     """
-    from povista.functions.draws import draw_index, uniform
-    from povista.operators.orders import draw_places
     pool = vendor_pool.select("vendor_id", "vendor_name").withColumn(
         "_idx", F.row_number().over(Window.orderBy("vendor_id")) - 1)
     pool = sized_broadcast(pool)
