@@ -25,9 +25,12 @@ ENRICHED_COLUMNS = (
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """One row per ``line_id``: its first delivery (earliest ``loaded_at``).
 
-    Each column is taken with its own ``min_by`` aggregate, so the
-    aggregation runs map-side first and column pruning drops every column a
-    caller does not go on to use: the shuffle carries only those columns.
+    A row number per line, ordered by load time, keeps the first copy.
+    Spark applies the ``= 1`` limit inside each task before the shuffle (a
+    window group limit), so repeated deliveries are dropped map-side, and
+    column pruning keeps the shuffle to the columns a caller goes on to
+    use. Copies loaded at the same instant are exact copies, so ties are
+    harmless.
 
     A table without ``loaded_at`` is taken to hold one row per line already,
     as the enriched orders table does, and passes through unchanged: report
@@ -35,11 +38,9 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """
     if "loaded_at" not in order_lines.columns:
         return order_lines
-    others = [c for c in order_lines.columns if c not in ("line_id", "loaded_at")]
-    if not others:
-        return order_lines.select("line_id").distinct()
-    return order_lines.groupBy("line_id").agg(
-        *[F.min_by(c, "loaded_at").alias(c) for c in others])
+    first = Window.partitionBy("line_id").orderBy("loaded_at")
+    return (order_lines.withColumn("_delivery", F.row_number().over(first))
+            .where(F.col("_delivery") == 1).drop("_delivery", "loaded_at"))
 
 
 def latest_order_date(lines: DataFrame):
