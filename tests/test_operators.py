@@ -188,3 +188,28 @@ def test_geo_overlay_depends_on_seed(spark):
     a = O.geo_overlay_mask(df, places, 1).collect()
     b = O.geo_overlay_mask(df, places, 2).collect()
     assert sorted(a) != sorted(b)
+
+
+def test_worklist_fallback_rule(spark):
+    from povista.plans.delay import worklist
+    below = [(i, 0.01 * i) for i in range(25)]
+    out = worklist(spark.createDataFrame(below, "line_id long, delay_probability double")).collect()
+    assert len(out) == 20 and all(r["is_fallback"] for r in out)
+    assert sorted(r["line_id"] for r in out) == list(range(5, 25))
+    one = [(i, 0.30 if i == 7 else 0.1) for i in range(25)]
+    out = worklist(spark.createDataFrame(one, "line_id long, delay_probability double")).collect()
+    assert [(r["line_id"], r["is_fallback"]) for r in out] == [(7, False)]
+
+
+def test_wait_ratio_and_default_lead_time(spark):
+    from povista.models.ghost import ghost_features
+    rows = [(1, "PENDING", "1/1/2024", None, 2, 0, "A", 1.0, 0), (2, "PENDING", "1/1/2024", None, 2, 0, "B", 1.0, 0),
+            (3, "PENDING", "1/1/2024", None, 2, 0, "C", 1.0, 0)]
+    df = lines(spark, rows).withColumn("category_name", F.col("product_name")).drop("loaded_at")
+    means = spark.createDataFrame([("A", 4.0), ("B", 0.0)], "category_name string, cat_avg_lead_time double")
+    as_of = dt.datetime(2024, 1, 11)
+    got = {r["line_id"]: (r["days_since_order"], r["cat_avg_lead_time"], r["wait_ratio"])
+           for r in ghost_features(df, means, as_of).collect()}
+    assert got == {1: (10.0, 4.0, 2.5), 2: (10.0, 0.0, 10.0), 3: (10.0, 7.0, 10.0 / 7.0)}
+    far = ghost_features(df, means, dt.datetime(2025, 12, 1)).where("line_id = 3").first()
+    assert far["wait_ratio"] == 50.0
