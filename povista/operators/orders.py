@@ -120,23 +120,34 @@ def validate_order_lines(order_lines: DataFrame) -> DataFrame:
             .select("line_id", "rule", "raw_value"))
 
 
+def row_fingerprint(cols: list[str]) -> F.Column:
+    """A 64-bit hash of the values of ``cols``, nulls included by position.
+
+    The hash skips nulls, so a mask of which columns are null is hashed too;
+    NaN hashes as one value.
+    """
+    mask = F.array(*[F.col(c).isNull() for c in cols])
+    return F.xxhash64(*[F.col(c) for c in cols], mask)
+
+
 def redelivered_lines(order_lines: DataFrame) -> DataFrame:
     """Lines delivered more than once, with counts, load times and a change flag.
 
-    Copies are compared through the minimum and maximum of a struct of all
-    other columns: they are equal exactly when every copy is equal (nulls
-    and NaN compare equal), and both aggregate map-side.
+    Copies are compared through the minimum and maximum of a fingerprint of
+    all other columns: equal exactly when every copy is equal (up to a
+    2^-64 collision). Everything aggregated is a number, so the aggregate
+    is hash-based and combines map-side, and the shuffle carries a line id
+    and four numbers per row instead of every column.
     """
     others = [c for c in order_lines.columns if c not in ("line_id", "loaded_at")]
-    row = F.struct(*others)
-    g = order_lines.groupBy("line_id").agg(
+    g = order_lines.withColumn("_h", row_fingerprint(others)).groupBy("line_id").agg(
         F.count("*").alias("deliveries"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        F.min(row).alias("lo"), F.max(row).alias("hi"))
+        F.min("_h").alias("lo"), F.max("_h").alias("hi"))
     return (g.where(F.col("deliveries") > 1)
             .select("line_id", "deliveries", "first_loaded_at", "last_loaded_at",
-                    (~F.col("lo").eqNullSafe(F.col("hi"))).alias("differing")))
+                    (F.col("lo") != F.col("hi")).alias("differing")))
 
 
 def order_totals(order_lines: DataFrame) -> DataFrame:
