@@ -163,6 +163,7 @@ class TrainingResult:
     report: list[dict]
     importances: list[tuple[str, float]]
     class_counts: dict
+    split: DataFrame
 
 
 def training_data(order_lines: DataFrame, params: DelayParams):
@@ -239,13 +240,16 @@ def train(order_lines: DataFrame, params: DelayParams = DelayParams(),
     metrics = [("holdout_auc", auc), ("holdout_log_loss", loss), ("holdout_accuracy", accuracy)]
     if cross_validate:
         metrics += cv_metrics(data, models[1:])
+    # Which lines trained the model, kept (checkpointed) so later
+    # evaluations can leave them out.
+    split = data.select("line_id", "is_test").checkpoint()
     test.unpersist()
     data.unpersist()
 
     importances = sorted(zip(FEATURE_COLUMNS, gbt.featureImportances.toArray().tolist()),
                          key=lambda kv: -kv[1])[:15]
     return TrainingResult(DelayModel(codes, gbt, as_of, params), metrics, confusion, report,
-                          importances, class_counts)
+                          importances, class_counts, split)
 
 
 def cross_validate_only(order_lines: DataFrame, params: DelayParams = DelayParams()) -> list[tuple[str, float]]:
@@ -255,3 +259,13 @@ def cross_validate_only(order_lines: DataFrame, params: DelayParams = DelayParam
     out = cv_metrics(data, models)
     data.unpersist()
     return out
+
+
+def evaluate(scored: DataFrame, threshold: float = 0.5) -> dict[str, float]:
+    """AUC, log loss, accuracy and row count of labelled, scored lines."""
+    scored = scored.withColumn("pred", (F.col("delay_probability") >= threshold).cast("int"))
+    r = scored.agg(F.count("*").alias("rows"),
+                   F.avg((F.col("pred") == F.col("label")).cast("double")).alias("accuracy")).first()
+    return {"auc": M.roc_auc(scored, "label", "delay_probability"),
+            "log_loss": M.log_loss(scored, "label", "delay_probability"),
+            "accuracy": r["accuracy"], "rows": float(r["rows"])}

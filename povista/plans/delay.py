@@ -41,6 +41,7 @@ def train_and_save(spark: SparkSession, source: str, params: DelayParams,
         f"{path}/importances")
     spark.createDataFrame([(int(k), int(v)) for k, v in result.class_counts.items()],
                           "label int, rows long").write.parquet(f"{path}/class_counts")
+    result.split.write.parquet(f"{path}/split")
     storage.mark_committed(spark, path)
     cv = [m for m in result.metrics if m[0].startswith("cv_")]
     if cv:
@@ -167,3 +168,31 @@ def delay_feature_importance(spark: SparkSession, source: str) -> DataFrame:
 def delay_confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Holdout counts of actual against predicted class (threshold 0.5)."""
     return spark.read.parquet(f"{saved_model_path(spark, source)}/confusion")
+
+
+def delay_model_drift(spark: SparkSession, source: str,
+                      params: DelayParams = DelayParams()) -> DataFrame:
+    """The saved model's holdout metrics next to the same metrics now.
+
+    "Now" scores every resolved, labelled line the model was not trained
+    on: its holdout plus lines resolved since. A falling AUC or a rising
+    log loss says it is time to retrain.
+    """
+    path = saved_model_path(spark, source, params)
+    model = DelayModel.load(spark, path)
+    trained = spark.read.parquet(f"{path}/split").where(~F.col("is_test")).select("line_id")
+    lines = distinct_lines(tables(spark, source).order_lines)
+    resolved = lines.where(C.is_resolved(C.clean_status("order_status"))
+                           & F.col("late_delivery_risk").isin(0, 1))
+    unseen = resolved.join(trained, "line_id", "left_anti")
+    scored = model.score(unseen).persist()
+    now = D.evaluate(scored, params.decision_threshold)
+    scored.unpersist()
+    saved = {r["metric"]: r["value"] for r in spark.read.parquet(f"{path}/metrics").collect()}
+    holdout_rows = spark.read.parquet(f"{path}/split").where(F.col("is_test")).count()
+    rows = [("auc", saved.get("holdout_auc"), now["auc"]),
+            ("log_loss", saved.get("holdout_log_loss"), now["log_loss"]),
+            ("accuracy", saved.get("holdout_accuracy"), now["accuracy"]),
+            ("rows", float(holdout_rows), now["rows"])]
+    out = spark.createDataFrame(rows, "metric string, at_training double, now double")
+    return out.withColumn("change", F.col("now") - F.col("at_training"))

@@ -70,3 +70,12 @@ def test_ghost_model_flags_share_and_rescoring(spark, sf001, tmp_path):
     model.save(path)
     re = {r["line_id"]: r["anomaly_score"] for r in G.GhostModel.load(spark, path).score(lines).collect()}
     assert all(abs(re[r["line_id"]] - r["anomaly_score"]) < 1e-12 for r in rows)
+
+
+def test_drift_is_zero_on_unchanged_data(spark, sf001):
+    from povista.plans import delay as plans
+    quick = D.DelayParams(trees=5, folds=2, seed=7)
+    rows = {r["metric"]: r for r in plans.delay_model_drift(spark, sf001, quick).collect()}
+    assert set(rows) == {"auc", "log_loss", "accuracy", "rows"}
+    for m in ("auc", "log_loss", "accuracy", "rows"):
+        assert abs(rows[m]["change"]) < 1e-9, m
