@@ -14,12 +14,8 @@ PENDING_STATUSES = ("PENDING", "PROCESSING", "PENDING_PAYMENT")
 KNOWN_STATUSES = ("COMPLETE", "CLOSED", "PENDING", "PROCESSING", "PENDING_PAYMENT",
                   "CANCELED", "SUSPECTED_FRAUD")
 
-# Order dates are month/day/year, optionally with a 24-hour time: each
-# text shape with the pattern that reads it.
-ORDER_DATE_FORMATS = (
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$", "M/d/yyyy H:mm"),
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
-)
+# Order dates are month/day/year, optionally with a 24-hour time.
+ORDER_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2})?$"
 
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -49,16 +45,24 @@ def is_known_status(status) -> Column:
 def parse_order_date(c) -> Column:
     """Raw order date text to a zone-free timestamp, unreadable text to null.
 
-    Each text goes only to the pattern its shape matches: a failed parse
-    costs an exception inside the formatter, so junk and the other shape
-    never reach it.
+    Text of the right shape (M/d/yyyy, optionally H:mm; leading zeros
+    optional) is split into its numbers and assembled directly as a
+    zone-free timestamp, so the session time zone never shifts a wall-clock
+    time (no daylight-saving gaps), and impossible dates such as 2/30/2024
+    or 13/45/2024 give null.
     """
     t = F.trim(col(c))
-    out = None
-    for shape, fmt in ORDER_DATE_FORMATS:
-        parsed = F.try_to_timestamp(t, F.lit(fmt))
-        out = F.when(t.rlike(shape), parsed) if out is None else out.when(t.rlike(shape), parsed)
-    return out.cast("timestamp_ntz")
+    date = F.substring_index(t, " ", 1)
+    clock = F.substring_index(t, " ", -1)
+    has_time = F.instr(t, " ") > 0
+    stamp = F.try_make_timestamp_ntz(
+        years=F.substring_index(date, "/", -1).cast("int"),
+        months=F.substring_index(date, "/", 1).cast("int"),
+        days=F.substring_index(F.substring_index(date, "/", 2), "/", -1).cast("int"),
+        hours=F.when(has_time, F.substring_index(clock, ":", 1).cast("int")).otherwise(F.lit(0)),
+        mins=F.when(has_time, F.substring_index(clock, ":", -1).cast("int")).otherwise(F.lit(0)),
+        secs=F.lit(0))
+    return F.when(t.rlike(ORDER_DATE_SHAPE), stamp)
 
 
 def parse_whole_number(c) -> Column:

@@ -54,3 +54,15 @@ def test_display_text_rounds_half_even(spark):
 def test_nan_is_missing(spark):
     df = one_col(spark, [float("nan"), None, 2.5], "double")
     assert [r[0] for r in df.select(C.number_or("x", 0.0)).collect()] == [0.0, 0.0, 2.5]
+
+
+def test_order_dates_ignore_the_session_time_zone(spark):
+    # 2:30 on a daylight-saving change day does not exist in New York local time.
+    df = one_col(spark, ["3/12/2023 2:30", "2/30/2024", "2/29/2024 24:00"], "string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        out = [r[0] for r in df.select(C.parse_order_date("x")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out == [dt.datetime(2023, 3, 12, 2, 30), None, None]
