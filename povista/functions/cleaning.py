@@ -112,3 +112,14 @@ def real_days_value(df) -> Column:
     if kind in ("int", "bigint", "smallint"):
         return F.col("days_for_shipping_real").cast("int")
     return parse_whole_number("days_for_shipping_real")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal from a naive datetime (or null).
+
+    Built from ISO text, so neither the session nor the Python process time
+    zone can shift it.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

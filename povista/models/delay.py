@@ -63,7 +63,7 @@ def latest_date(order_lines: DataFrame):
 
 def base_columns(lines: DataFrame, as_of: dt.datetime | None) -> DataFrame:
     """Per line: status, label, numeric features with 0 for missing, raw categories."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = C.ntz_literal(as_of)
     out = lines.select(
         "line_id", "product_name", C.clean_status("order_status").alias("status"),
         F.col("late_delivery_risk").alias("label"),
