@@ -18,6 +18,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def offers(spark, rows):
+    """Made-up vendor quotes for the tests."""
     full = [(i, p, "cat", v, "S", "C", price, lead, 90.0, 1, T0 + dt.timedelta(days=d))
             for i, (p, v, lead, price, d) in enumerate(rows)]
     return spark.createDataFrame(full, VENDOR_OFFERS_SCHEMA)
@@ -54,7 +55,8 @@ def test_merge_quotes_is_idempotent(spark):
 
 
 def lines(spark, rows):
-    """Order lines from (line_id, status, order_date, real, scheduled, late, product, sales, loaded day)."""
+    """Made-up order lines for the tests, from
+    (line_id, status, order_date, real, scheduled, late, product, sales, loaded day)."""
     full = []
     for (lid, status, date, real, sched, late, product, sales, day) in rows:
         full.append((lid, lid // 10, status, date, "Standard Class", real, sched, late, "Cat", product, 1, 10.0,

@@ -11,6 +11,7 @@ from povista.sources.tables import ORDER_FEED_SCHEMA
 
 
 def feed(spark, lines):
+    """Made-up raw feed lines for the tests."""
     return spark.createDataFrame(lines, ORDER_FEED_SCHEMA)
 
 
