@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from povista.sources.storage import workspace
 
-# Largest row count a side may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest row count a side may have to be broadcast to every executor. The
+# sides broadcast here are narrow (a key and a few values, ~100 bytes per
+# row), so this keeps a broadcast near 100 MB.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
