@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from povista.functions import cleaning as C
 from povista.functions.draws import draw_index, uniform
 from povista.functions.formatting import score_tier
-from povista.operators.joins import sized_broadcast
+from povista.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, sized_broadcast
 from povista.operators.orders import distinct_lines, draw_places
+from povista.sources.storage import workspace
 
 # Weights of the vendor score: lead time counts 70%, price 30%.
 WEIGHT_LEAD_TIME = 0.7
@@ -107,15 +108,38 @@ def vendor_score_bands(vendor_offers: DataFrame, vendor_pool: DataFrame) -> Data
                          score_tier("vendor_score").alias("tier"))
 
 
-def attach_vendors(lines: DataFrame, ranked: DataFrame, vendor_cols: list[str]) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows: at most 1 / min_share keys."""
+    counts = df.groupBy(key).agg(F.count("*").alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("_n") >= total * min_share)).select(key)
+
+
+def attach_vendors(lines: DataFrame, ranked: DataFrame, vendor_cols: list[str],
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salts: int = 32,
+                   hot_share: float = 0.01) -> DataFrame:
     """Left-join each line to its product's ranked vendors, one row per vendor.
 
-    The ranked side holds at most a few rows per product. It is broadcast
-    when its size check passes; otherwise the join shuffles on product and
-    adaptive execution splits the partitions of hot products.
+    The ranked side holds at most a few rows per product and is broadcast
+    when its size check passes. Otherwise the join shuffles on product, and
+    products holding at least ``hot_share`` of the lines (so at most
+    1 / hot_share of them, a bounded table that is safe to broadcast) are
+    salted: their lines spread over ``salts`` partitions by a hash of the
+    line, and their few vendor rows are copied once per salt.
     """
     right = ranked.select("product_name", *vendor_cols)
-    return lines.join(sized_broadcast(right, materialize=True), "product_name", "left")
+    workspace(lines.sparkSession)
+    right = right.checkpoint()
+    if fits_broadcast(right, max_broadcast_rows):
+        return lines.join(F.broadcast(right), "product_name", "left")
+    hot = F.broadcast(hot_keys(lines, "product_name", hot_share).withColumn("_hot", F.lit(True)))
+    salted_lines = lines.join(hot, "product_name", "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("line_id"), F.lit(salts))).otherwise(F.lit(0)))
+    salted_right = right.join(hot, "product_name", "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                           .otherwise(F.array(F.lit(0))))).drop("_hot")
+    return (salted_lines.join(salted_right, ["product_name", "_salt"], "left")
+            .drop("_salt", "_hot"))
 
 
 def resource_pending_orders(order_lines: DataFrame, vendor_offers: DataFrame,

@@ -215,3 +215,15 @@ def test_wait_ratio_and_default_lead_time(spark):
     assert got == {1: (10.0, 4.0, 2.5), 2: (10.0, 0.0, 10.0), 3: (10.0, 7.0, 10.0 / 7.0)}
     far = ghost_features(df, means, dt.datetime(2025, 12, 1)).where("line_id = 3").first()
     assert far["wait_ratio"] == 50.0
+
+
+def test_salted_join_matches_broadcast_join(spark, sf001):
+    from povista.sources.tables import Tables
+    t = Tables(spark, sf001)
+    pending = O.distinct_lines(t.order_lines).select("line_id", "product_name")
+    ranked = V.rank_vendors(V.quotes_in_force(t.vendor_offers, t.vendor_pool), 3)
+    cols = ["vendor_rank", "vendor_name", "vendor_score"]
+    broadcast = V.attach_vendors(pending, ranked, cols)
+    salted = V.attach_vendors(pending, ranked, cols, max_broadcast_rows=0, salts=8)
+    assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, salted.select(*broadcast.columns).collect()))
+    assert V.hot_keys(pending, "product_name", 0.05).count() >= 1
