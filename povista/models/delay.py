@@ -27,6 +27,7 @@ from povista.functions.draws import uniform
 from povista.models import metrics as M
 from povista.operators.orders import distinct_lines, order_age_days
 from povista.operators.ranking import rank_within
+from povista.sources import storage
 from povista.sources.storage import workspace
 
 NUMERIC_FEATURES = (
@@ -142,13 +143,11 @@ class DelayModel:
         self.gbt.save(os.path.join(path, "trees"))
         meta = {"as_of": self.as_of.isoformat() if self.as_of else None,
                 "features": list(FEATURE_COLUMNS), "params": asdict(self.params)}
-        spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(
-            os.path.join(path, "meta"))
+        storage.write_text(SparkSession.getActiveSession(), os.path.join(path, "meta.json"), json.dumps(meta))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DelayModel":
-        meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
+        meta = json.loads(storage.read_text(spark, os.path.join(path, "meta.json")))
         as_of = dt.datetime.fromisoformat(meta["as_of"]) if meta["as_of"] else None
         return cls(PipelineModel.load(os.path.join(path, "codes")),
                    GBTClassificationModel.load(os.path.join(path, "trees")),

@@ -113,3 +113,24 @@ def read_latest(spark: SparkSession, output: str, fmt: str = "parquet",
     for k, v in (options or {}).items():
         r = r.option(k, v)
     return r.load(path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 document (model metadata) straight to the file system."""
+    fs, p = filesystem(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a document written by :func:`write_text`."""
+    fs, p = filesystem(spark, path)
+    stream = fs.open(p)
+    try:
+        data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
