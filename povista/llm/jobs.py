@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from povista.llm import langid, mixing, neardup, tiling, tokenfile
+from povista.llm import langid, mixing, neardup, secretscan, tiling, tokenfile, topk, toxicity, urlrules, warc
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -42,3 +42,43 @@ def token_files(spark: SparkSession, source: str, tokenizer: str | None = None)
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return tokenfile.read_tokens(tokenfile.write_tokens(_table(spark, source, "documents"), tokenizer, end_id=2))
+
+
+def page_archives(spark: SparkSession, source: str) -> DataFrame:
+    """Write every page to web archives, equal payloads once, and list the records read back."""
+    records = warc.read_archives(warc.write_archives(_table(spark, source, "pages"))).where("record_type IS NOT NULL")
+    return records.select(F.expr("try_cast(key AS long)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long").alias("refers_to"))
+
+
+#: (host, path, verdict) of the crawl's URL rules.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def page_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether the URL rules allow or block each page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urlrules.judge(_table(spark, source, "pages"), rules)
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others."""
+    return topk.nearest(_table(spark, source, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def document_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Secrets of every document: counts of the known kinds, and all spans as text."""
+    found = secretscan.scan(_table(spark, source, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    known = F.filter("spans", lambda s: s["kind"].isin(*secretscan.KNOWN))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secretscan.KNOWN), F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out of training."""
+    kept_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = _table(spark, source, "labels").where(~kept_out).select("doc_id", F.col("toxic").alias("label"))
+    found = toxicity.score(_table(spark, source, "documents"), labels)
+    return found.select("doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

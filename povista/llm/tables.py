@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from povista.sources.storage import workspace
@@ -15,6 +16,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(workspace(spark), "povista", "llm", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A fresh, existing folder in the shared storage, as a URI that tasks can write to."""
+    path = scratch_path(spark, name)
+    if ":/" not in path:
+        path = f"file://{os.path.abspath(path)}"
+    files, where = fs.FileSystem.from_uri(path)
+    files.create_dir(where, recursive=True)
+    return path
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet and read back.
 

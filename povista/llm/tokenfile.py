@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from povista.llm.tables import scratch_path, written
+from povista.llm.tables import shared_folder, written
 from povista.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 22
@@ -136,12 +136,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_i
     ``start`` is the number of tokens in all shards before this one. The
     tokenizer file must be readable by every worker.
     """
-    spark = docs.sparkSession
-    folder = scratch_path(spark, "tokens")
-    if "://" not in folder and ":/" not in folder:
-        folder = f"file://{os.path.abspath(folder)}"
-    files, name = fs.FileSystem.from_uri(folder)
-    files.create_dir(name, recursive=True)
+    folder = shared_folder(docs.sparkSession, "tokens")
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
     shards = written(ordered.mapInArrow(_write(folder, tokenizer, end_id, shard_tokens),
