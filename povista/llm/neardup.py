@@ -37,6 +37,8 @@ from povista.llm.components import connected_components
 from povista.llm.tables import written
 from povista.llm.words import keys, mix, shingles, span_hashes, text_slices, word_spans
 
+#: Registers of a sketch; the first ``BANDS * ROWS`` make the bands, all estimate similarity.
+REGISTERS = 256
 BANDS, ROWS = 22, 6
 BASE, RATE, TOP = 1.1, 20.0, 255
 #: Standard errors of the estimate that a pair may lie under the threshold and still be checked.
@@ -58,8 +60,8 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, list[np.nd
 
 def sketch(members: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Registers (one byte each) of the non-empty sets that begin at ``starts`` in ``members``."""
-    least = np.empty((len(starts), BANDS * ROWS), np.uint64)
-    for k, key in enumerate(keys(BANDS * ROWS, 3)):
+    least = np.empty((len(starts), REGISTERS), np.uint64)
+    for k, key in enumerate(keys(REGISTERS, 3)):
         least[:, k] = np.minimum.reduceat(members * key, starts)
     draw = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0 ** 64) / RATE
     return np.clip(np.floor(1 - np.log(np.maximum(draw, 1e-300)) / np.log(BASE)), 0, TOP).astype(np.uint8)
@@ -115,17 +117,22 @@ def _likeliest(more, less, same, n_a, n_b) -> np.ndarray:
 
 
 def _floor(threshold: float) -> float:
-    return threshold - MARGIN * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5
+    return threshold - MARGIN * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+
+
+def _buckets(registers: np.ndarray) -> np.ndarray:
+    """The bucket of each band of each row of registers."""
+    banded = registers[:, :BANDS * ROWS].reshape(len(registers), BANDS, ROWS)
+    return mix((banded.astype(np.uint64) * keys(ROWS, 4)).sum(-1, dtype=np.uint64) + keys(BANDS, 5)).view(np.int64)
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each representative once per band, with the hash of its registers there."""
     for b in batches:
-        registers = np.frombuffer(b"".join(b.column("sketch").to_pylist()), np.uint8).reshape(len(b), BANDS, ROWS)
-        value = (registers.astype(np.uint64) * keys(ROWS, 4)).sum(-1, dtype=np.uint64) + keys(BANDS, 5)
+        registers = np.frombuffer(b"".join(b.column("sketch").to_pylist()), np.uint8).reshape(len(b), REGISTERS)
         again = np.repeat(np.arange(len(b)), BANDS)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(mix(value).ravel().view(np.int64)), b.column("rep").take(pa.array(again)), b.column("copies").take(pa.array(again))],
+            [pa.array(_buckets(registers).ravel()), b.column("rep").take(pa.array(again)), b.column("copies").take(pa.array(again))],
             ["bucket", "rep", "copies"])
 
 
@@ -156,8 +163,7 @@ def _compare_block(threshold: float):
             for x, n, own, me, bucket in zip(outside.sketch, outside.n_shingles, outside.component, outside.rep, outside.bucket):
                 x = np.frombuffer(x, np.uint8)
                 if band is None:
-                    value = mix((x.reshape(BANDS, ROWS).astype(np.uint64) * keys(ROWS, 4)).sum(-1, dtype=np.uint64) + keys(BANDS, 5))
-                    band = int(np.flatnonzero(value.view(np.int64) == bucket)[0])
+                    band = int(np.flatnonzero(_buckets(x[None])[0] == bucket)[0])
                 some = np.flatnonzero((comp != own) & (np.minimum(m, n) >= threshold * np.maximum(m, n)))
                 z = y[some]
                 equal = z == x
