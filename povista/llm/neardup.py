@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     def settled(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are links on full sets."""
         pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-        named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         bodies = written(texts.join(named, "id").groupBy("id").agg(F.first("text").alias("text")), "candidate-texts")
         both = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
         return written(both.mapInArrow(_settle(percent, width), "a long, b long"), "links")

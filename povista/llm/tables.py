@@ -34,3 +34,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def one_task_each(files: DataFrame) -> DataFrame:
+    """The rows of a written table of files, each in a task of its own."""
+    return files.repartition(max(1, files.count()))

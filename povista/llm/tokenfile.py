@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from povista.llm.tables import shared_folder, written
+from povista.llm.tables import one_task_each, shared_folder, written
 from povista.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 22
@@ -46,23 +46,48 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         self.cores: dict[bytes, bytes] = {}
-        trial = "A word, another\n\tWORD's end.  2 x."
-        self.by_word = self._ids([trial])[0] == b"".join(self._ids(trial.split()))
+        trial = "A word, another\n\tWORD's end.  2 x. 7,"
+        whole = self._ids([trial])[0]
+        self.by_word = whole == b"".join(self._ids(trial.split()))
+        self.by_core = self.by_word and whole == b"".join(self._word(w.encode()) for w in trial.split())
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _core(self, word: bytes) -> tuple[bytes, bytes]:
+        """A plain word in lower case, and the full stop or comma that follows it."""
+        end = word[-1:] if word[-1:] in (b".", b",") and word[-2:-1].isalnum() else b""
+        core = word[:-1] if end else word
+        return (core.lower() if core.isalnum() else core), end
+
+    def _word(self, word: bytes) -> bytes:
+        core, end = self._core(word)
+        for part in (core, end):
+            if part and part not in self.cores:
+                self.cores[part] = self._ids([part.decode()])[0]
+        return self.cores[core] + self.cores.get(end, b"")
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words; those that differ in case or a final stop are encoded once."""
+        if not self.by_core:
+            self.known.update(zip(words, self._ids([w.decode() for w in words])))
+            return
+        split = [self._core(w) for w in words]
+        new = list({core for core, _ in split}.difference(self.cores))
+        self.cores.update(zip(new, self._ids([w.decode() for w in new])))
+        self.known.update((w, self.cores[core] + self.cores[end] if end else self.cores[core]) for w, (core, end) in zip(words, split))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         if not self.by_word:
             return self._ids(texts)
         split = [t.encode().split() for t in texts]
-        new = set().union(*split).difference(self.known) if split else set()
-        if len(self.known) + len(new) > REMEMBERED:
+        words = set().union(*split)
+        if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
-            new = set().union(*split)
-        fresh = list(new)
-        self.known.update(zip(fresh, self._ids([w.decode() for w in fresh])))
+        if len(self.cores) > REMEMBERED:
+            self.cores = {end: self.cores[end] for end in (b".", b",") if end in self.cores}
+        self._learn(list(words.difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -162,4 +187,4 @@ def read_tokens(manifest: DataFrame, key: str = "doc_id", with_tokens: bool = Fa
                     columns.append(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, [key, "start", "n_tokens", "ids_crc32", "tokens"][:len(columns)])
 
-    return manifest.select("path", "start").repartition("path").mapInArrow(run, schema)
+    return one_task_each(manifest.select("path", "start")).mapInArrow(run, schema)

@@ -28,7 +28,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from povista.llm.tables import shared_folder, written
+from povista.llm.tables import one_task_each, shared_folder, written
 
 ARCHIVE_BYTES = 256 << 20
 _BLOCK = 1 << 20
@@ -255,4 +255,4 @@ def read_archives(files: DataFrame, with_payload: bool = False) -> DataFrame:
                 if rows:
                     yield send(rows)
 
-    return files.select("path").repartition("path").mapInArrow(run, schema)
+    return one_task_each(files.select("path")).mapInArrow(run, schema)
