@@ -81,9 +81,9 @@ def fit_code_tables(base: DataFrame) -> PipelineModel:
     Unseen values get code k. Only the distinct values of each column (a
     category-sized list) are gathered.
     """
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc",
-                            handleInvalid="keep") for c in CATEGORICAL_FEATURES]
-    return Pipeline(stages=stages).fit(base.where(C.is_resolved("status")))
+    indexer = StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
+                            stringOrderType="alphabetAsc", handleInvalid="keep")
+    return Pipeline(stages=[indexer]).fit(base.where(C.is_resolved("status")))
 
 
 def feature_table(base: DataFrame, codes: PipelineModel) -> DataFrame:
@@ -165,6 +165,13 @@ class TrainingResult:
     split: DataFrame
 
 
+def data_fingerprint(order_lines: DataFrame) -> str:
+    """A text that changes with the rows a model learns from, not with their order or redelivery."""
+    learned = order_lines.where(C.is_resolved(C.clean_status("order_status"))).drop("loaded_at").distinct()
+    rows, mark = learned.agg(F.count("*"), F.bit_xor(F.xxhash64(*sorted(learned.columns)))).first()
+    return f"{rows}-{(mark or 0) & (1 << 64) - 1:016x}"
+
+
 def training_data(order_lines: DataFrame, params: DelayParams):
     """Code tables, as-of date and the persisted, assembled training rows.
 
@@ -190,7 +197,8 @@ def training_data(order_lines: DataFrame, params: DelayParams):
         "fold": (F.col("class_rank") % params.folds).cast("int")})
     data = assemble(ranked).select("line_id", "label", "label_d", "features", "is_test", "fold")
     total = data.count()
-    partitions = max(1, min(spark.sparkContext.defaultParallelism, total // 20_000 + 1))
+    partitions = total // 20_000 + 1
+    # From the row count alone: row sampling inside the fit depends on partitions.
     data = _stable_input(data, partitions).persist()
     class_counts = {r["label"]: r["count"] for r in data.groupBy("label").count().collect()}
     return codes, as_of, data, class_counts

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from povista.functions import cleaning as C
+from povista.sources import storage
 from povista.functions.draws import draw_index, uniform
 from povista.operators.joins import sized_broadcast
 
@@ -43,6 +44,25 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
             .where(F.col("_delivery") == 1).drop("_delivery", "loaded_at"))
 
 
+def pending_lines(order_lines: DataFrame) -> DataFrame:
+    """One row per pending line.
+
+    Copies of a line differ in ``loaded_at`` only, so the filter comes first
+    and only pending rows are shuffled.
+    """
+    return distinct_lines(order_lines.where(C.is_pending(C.clean_status("order_status"))))
+
+
+def write_orders(orders: DataFrame, output: str) -> str:
+    """Write a version of the orders table, partitioned by a copy of the status.
+
+    The status itself stays in the files: folder names would turn an empty one
+    into null and a numeric one into a number.
+    """
+    named = orders.withColumn("status_part", F.concat(F.lit("status="), "order_status"))
+    return storage.write_version(named, output, partition_by=["status_part"])
+
+
 def latest_order_date(lines: DataFrame):
     """Scalar subquery: the latest readable order date over all lines."""
     return lines.agg(F.max(C.order_date_value(lines))).scalar()
@@ -195,11 +215,10 @@ def pending_or_fallback(order_lines: DataFrame, n: int = 50_000) -> DataFrame:
     Both branches sit in one lazy plan; the fallback branch is gated by a
     scalar count of pending lines, so no driver round trip is needed.
     """
-    lines = distinct_lines(order_lines).select(
-        "line_id", C.clean_status("order_status").alias("status"))
-    pending = lines.where(C.is_pending("status"))
-    pending_count = pending.agg(F.count("*")).scalar()
-    fallback = (lines.where(pending_count == 0).orderBy("line_id").limit(n)
+    shown = ("line_id", C.clean_status("order_status").alias("status"))
+    pending = pending_lines(order_lines).select(*shown)
+    pending_count = order_lines.agg(F.count_if(C.is_pending(C.clean_status("order_status")))).scalar()
+    fallback = (distinct_lines(order_lines).select(*shown).where(pending_count == 0).orderBy("line_id").limit(n)
                 .withColumn("is_fallback", F.lit(True)))
     return pending.withColumn("is_fallback", F.lit(False)).unionByName(fallback)
 

@@ -14,7 +14,7 @@ from povista.functions import cleaning as C
 from povista.functions.draws import draw_index, uniform
 from povista.functions.formatting import score_tier
 from povista.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, sized_broadcast
-from povista.operators.orders import distinct_lines, draw_places
+from povista.operators.orders import pending_lines, draw_places
 from povista.sources.storage import workspace
 
 # Weights of the vendor score: lead time counts 70%, price 30%.
@@ -28,17 +28,17 @@ QUOTE_FIELDS = ("offer_id", "category", "vendor_state", "vendor_city", "base_pri
 
 
 def pool_names(vendor_pool: DataFrame) -> DataFrame:
-    """Pool spelling per vendor key, for keys that exactly one pool name has."""
+    """Vendor keys of the pool, with the pool's spelling where a key has only one."""
     g = vendor_pool.groupBy(C.vendor_key("vendor_name").alias("vendor_key")).agg(
-        F.min("vendor_name").alias("pool_name"), F.count("*").alias("_n"))
-    return g.where(F.col("_n") == 1).drop("_n")
+        F.when(F.count("*") == 1, F.min("vendor_name")).alias("pool_name"))
+    return g.withColumn("in_pool", F.lit(True))
 
 
 def with_vendor_names(offers: DataFrame, vendor_pool: DataFrame | None) -> DataFrame:
     """Add ``vendor_key``, ``pool_name`` and the display ``vendor_name``."""
     keyed = offers.withColumn("vendor_key", C.vendor_key("vendor_name"))
     if vendor_pool is None:
-        keyed = keyed.withColumn("pool_name", F.lit(None).cast("string"))
+        keyed = keyed.withColumns({"pool_name": F.lit(None).cast("string"), "in_pool": F.lit(False)})
     else:
         keyed = keyed.join(sized_broadcast(pool_names(vendor_pool)), "vendor_key", "left")
     return keyed.withColumn("vendor_name", F.coalesce("pool_name", F.trim("vendor_name")))
@@ -50,13 +50,13 @@ def quotes_in_force(vendor_offers: DataFrame, vendor_pool: DataFrame | None = No
     The winner is the maximum of a struct led by (quoted_at, offer_id), an
     aggregate that combines map-side, so many re-quotes cost no extra shuffle.
     """
-    winner = F.struct("quoted_at", "offer_id", "vendor_name", "pool_name",
+    winner = F.struct("quoted_at", "offer_id", "vendor_name", "in_pool",
                       *[c for c in QUOTE_FIELDS if c not in ("quoted_at", "offer_id")])
     g = (with_vendor_names(vendor_offers, vendor_pool)
          .groupBy("product_name", "vendor_key")
          .agg(F.max(winner).alias("w"), F.count("*").alias("quotes")))
     return g.select("product_name", "vendor_key", F.col("w.vendor_name").alias("vendor_name"),
-                    F.col("w.pool_name").isNotNull().alias("in_pool"),
+                    F.coalesce("w.in_pool", F.lit(False)).alias("in_pool"),
                     *[F.col(f"w.{c}").alias(c) for c in QUOTE_FIELDS], "quotes")
 
 
@@ -123,8 +123,8 @@ def attach_vendors(lines: DataFrame, ranked: DataFrame, vendor_cols: list[str],
     The ranked side holds at most a few rows per product and is broadcast
     when its size check passes. Otherwise the join shuffles on product, and
     products holding at least ``hot_share`` of the lines (so at most
-    1 / hot_share of them, a bounded table that is safe to broadcast) are
-    salted: their lines spread over ``salts`` partitions by a hash of the
+    1 / hot_share of them, a bounded table that is safe to broadcast) and
+    lines without a product are salted: their lines spread over ``salts`` partitions by a hash of the
     line, and their few vendor rows are copied once per salt.
     """
     right = ranked.select("product_name", *vendor_cols)
@@ -134,7 +134,7 @@ def attach_vendors(lines: DataFrame, ranked: DataFrame, vendor_cols: list[str],
         return lines.join(F.broadcast(right), "product_name", "left")
     hot = F.broadcast(hot_keys(lines, "product_name", hot_share).withColumn("_hot", F.lit(True)))
     salted_lines = lines.join(hot, "product_name", "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("line_id"), F.lit(salts))).otherwise(F.lit(0)))
+        "_salt", F.when(F.col("_hot") | F.col("product_name").isNull(), F.pmod(F.xxhash64("line_id"), F.lit(salts))).otherwise(F.lit(0)))
     salted_right = right.join(hot, "product_name", "left").withColumn(
         "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
                            .otherwise(F.array(F.lit(0))))).drop("_hot")
@@ -145,8 +145,7 @@ def attach_vendors(lines: DataFrame, ranked: DataFrame, vendor_cols: list[str],
 def resource_pending_orders(order_lines: DataFrame, vendor_offers: DataFrame,
                             vendor_pool: DataFrame, top_n: int = 3) -> DataFrame:
     """Each pending line with the best alternative vendors for its product."""
-    pending = (distinct_lines(order_lines)
-               .where(C.is_pending(C.clean_status("order_status")))
+    pending = (pending_lines(order_lines)
                .select("line_id", "product_name"))
     ranked = rank_vendors(quotes_in_force(vendor_offers, vendor_pool), top_n)
     return attach_vendors(pending, ranked, ["vendor_rank", "vendor_name", "lead_time_days",
@@ -164,8 +163,7 @@ def covered_products(vendor_offers: DataFrame) -> DataFrame:
 
 def vendor_coverage_gaps(order_lines: DataFrame, vendor_offers: DataFrame) -> DataFrame:
     """Products with pending lines and no usable quote, with the value waiting."""
-    pending = (distinct_lines(order_lines)
-               .where(C.is_pending(C.clean_status("order_status")) & F.col("product_name").isNotNull())
+    pending = (pending_lines(order_lines.where(F.col("product_name").isNotNull()))
                .groupBy("product_name").agg(F.count("*").alias("pending_lines"),
                                             F.sum(C.nan_to_null("sales")).alias("pending_value")))
     return pending.join(covered_products(vendor_offers), "product_name", "left_anti")
@@ -190,18 +188,18 @@ def vendor_exposure(order_lines: DataFrame, vendor_offers: DataFrame,
                     vendor_pool: DataFrame) -> DataFrame:
     """Per vendor: products ranking it first or top three, and first-choice load."""
     ranked = rank_vendors(quotes_in_force(vendor_offers, vendor_pool), 3)
-    pending = (distinct_lines(order_lines)
-               .where(C.is_pending(C.clean_status("order_status")) & F.col("product_name").isNotNull())
+    pending = (pending_lines(order_lines.where(F.col("product_name").isNotNull()))
                .groupBy("product_name").agg(F.count("*").alias("pl"),
                                             F.sum(C.nan_to_null("sales")).alias("pv")))
     firsts = ranked.where(F.col("vendor_rank") == 1).join(pending, "product_name", "left")
-    load = firsts.groupBy("vendor_name").agg(
+    load = firsts.groupBy("vendor_key").agg(
         F.coalesce(F.sum("pl"), F.lit(0)).alias("top1_pending_lines"),
         F.coalesce(F.sum("pv"), F.lit(0.0)).alias("top1_pending_value"))
-    counts = ranked.groupBy("vendor_name").agg(
+    counts = ranked.groupBy("vendor_key").agg(
+        F.max("vendor_name").alias("vendor_name"),
         F.count_if(F.col("vendor_rank") == 1).alias("top1_products"),
         F.count("*").alias("top3_products"))
-    out = counts.join(load, "vendor_name", "left")
+    out = counts.join(load, "vendor_key", "left")
     return out.select(
         "vendor_name", "top1_products", "top3_products",
         F.coalesce("top1_pending_lines", F.lit(0)).cast("bigint").alias("top1_pending_lines"),
@@ -211,13 +209,13 @@ def vendor_exposure(order_lines: DataFrame, vendor_offers: DataFrame,
 def vendor_profile(vendor_offers: DataFrame, vendor_pool: DataFrame) -> DataFrame:
     """Per vendor: quotes in force, mean lead time, price and on-time rate, regions."""
     q = quotes_in_force(vendor_offers, vendor_pool)
-    return q.groupBy("vendor_name").agg(
-        F.count("*").alias("products"),
+    return q.groupBy("vendor_key").agg(
+        F.max("vendor_name").alias("vendor_name"), F.count("*").alias("products"),
         F.avg("lead_time_days").alias("avg_lead_time_days"),
         F.avg("base_price_inr").alias("avg_price"),
         F.avg("on_time_rate_pct").alias("avg_on_time_rate"),
         F.count_distinct("vendor_state").alias("regions"),
-        F.max("in_pool").alias("in_pool"))
+        F.max("in_pool").alias("in_pool")).drop("vendor_key")
 
 
 # Data rules of the vendor quote table, in report order.
@@ -233,7 +231,7 @@ def validate_vendor_offers(vendor_offers: DataFrame, vendor_pool: DataFrame) ->
         "no_lead_time": (F.col("lead_time_days"), F.col("lead_time_days").isNull()),
         "no_category": (F.col("category"),
                         F.col("category").isNull() | (F.trim("category") == "")),
-        "unknown_vendor": (F.col("vendor_name"), F.col("pool_name").isNull()),
+        "unknown_vendor": (F.col("vendor_name"), F.col("in_pool").isNull()),
         "vendor_spelling": (F.col("vendor_name"),
                             F.col("pool_name").isNotNull() & (F.col("vendor_name") != F.col("pool_name"))),
     }

@@ -9,7 +9,7 @@ from povista.functions.formatting import risk_level
 from povista.models.delay import DelayModel, DelayParams, feature_table, base_columns, latest_date
 from povista.models import delay as D
 from povista.operators import vendors as V
-from povista.operators.orders import distinct_lines
+from povista.operators.orders import distinct_lines, pending_lines
 from povista.operators.reports import vendors_per_product
 from povista.plans.common import log, output, tables
 from povista.sources import storage
@@ -42,22 +42,29 @@ def train_and_save(spark: SparkSession, source: str, params: DelayParams,
     spark.createDataFrame([(int(k), int(v)) for k, v in result.class_counts.items()],
                           "label int, rows long").write.parquet(f"{path}/class_counts")
     result.split.write.parquet(f"{path}/split")
+    fingerprint = D.data_fingerprint(tables(spark, source).order_lines)
+    storage.write_text(spark, f"{path}/data.txt", fingerprint)
     storage.mark_committed(spark, path)
     cv = [m for m in result.metrics if m[0].startswith("cv_")]
     if cv:
         storage.write_version(spark.createDataFrame(cv, "metric string, value double"),
-                              cv_folder(spark, source, params))
+                              cv_folder(spark, source, params, fingerprint))
     return path
 
 
-def cv_folder(spark: SparkSession, source: str, params: DelayParams) -> str:
-    return output(spark, source, f"models/delay_cv/{params.tag()}")
+def cv_folder(spark: SparkSession, source: str, params: DelayParams, fingerprint: str) -> str:
+    return output(spark, source, f"models/delay_cv/{params.tag()}-{fingerprint}")
 
 
 def saved_model_path(spark: SparkSession, source: str, params: DelayParams = DelayParams(),
-                     retrain: bool = False, cross_validate: bool = False) -> str:
-    """The committed model for this data and these settings, trained if missing."""
+                     retrain: bool = False, cross_validate: bool = False, fingerprint: str | None = None) -> str:
+    """The committed model for these settings, trained if missing.
+
+    With ``fingerprint``, a model learned from other rows does not count.
+    """
     path = None if retrain else storage.latest_version(spark, model_folder(spark, source, params))
+    if path and fingerprint and storage.read_text(spark, f"{path}/data.txt") != fingerprint:
+        path = None
     return path or train_and_save(spark, source, params, cross_validate)
 
 
@@ -70,15 +77,17 @@ def train_delay_model(spark: SparkSession, source: str, params: DelayParams = De
     """Holdout and cross-validation metrics of the saved classifier.
 
     Training is deterministic for given data and settings, so committed
-    results for them are reused unless ``retrain`` is set. The fold models
+    results are reused while a fingerprint of the rows to learn from is the
+    same, unless ``retrain`` is set. The fold models
     are fitted together with the holdout model when both are missing.
     """
-    path = saved_model_path(spark, source, params, retrain, cross_validate=True)
-    cv = storage.latest_version(spark, cv_folder(spark, source, params))
+    fingerprint = D.data_fingerprint(tables(spark, source).order_lines)
+    path = saved_model_path(spark, source, params, retrain, cross_validate=True, fingerprint=fingerprint)
+    folder = cv_folder(spark, source, params, fingerprint)
+    cv = storage.latest_version(spark, folder)
     if cv is None:
         metrics = D.cross_validate_only(tables(spark, source).order_lines, params)
-        cv = storage.write_version(spark.createDataFrame(metrics, "metric string, value double"),
-                                   cv_folder(spark, source, params))
+        cv = storage.write_version(spark.createDataFrame(metrics, "metric string, value double"), folder)
     return spark.read.parquet(f"{path}/metrics").unionByName(spark.read.parquet(cv))
 
 
@@ -101,7 +110,7 @@ def score_pending(spark: SparkSession, source: str, model: DelayModel | None = N
     """Every pending line with its probability and risk band."""
     model = model or load_model(spark, source)
     order_lines = tables(spark, source).order_lines
-    pending = distinct_lines(order_lines).where(C.is_pending(C.clean_status("order_status")))
+    pending = pending_lines(order_lines)
     scored = model.score(pending)
     return scored.withColumn("risk_level", risk_level("delay_probability"))
 

@@ -39,8 +39,9 @@ FEED_COLUMNS = (
     ("order_country", "string", ("Order_Country",)),
 )
 
-# One CSV field: a double-quoted run ("" inside is a quote) or plain text.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a double-quoted run ("" inside is a quote) or
+# plain text. The runs are possessive, so a long field needs no backtracking.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 # Values read as missing.
 MISSING_VALUES = ("", "NA")
 
@@ -56,7 +57,7 @@ def normalise_name(c) -> F.Column:
 
 
 def _unquote_sql() -> str:
-    return ("transform(regexp_extract_all(line_text, '{p}', 1), f -> "
+    return ("transform(regexp_extract_all(concat(',', line_text), '{p}', 1), f -> "
             "CASE WHEN length(f) >= 2 AND startswith(f, '\"') AND endswith(f, '\"') "
             "THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)").format(
         p=FIELD_PATTERN.replace("\\", "\\\\"))

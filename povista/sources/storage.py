@@ -43,7 +43,9 @@ def workspace(spark: SparkSession) -> str:
 
 def data_root(spark: SparkSession, source: str) -> str:
     """Output folder for jobs over the data folder ``source``."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    # A path with a scheme names the same folder from every working directory.
+    place = source.rstrip("/") if ":/" in source else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(workspace(spark), "povista", digest)
 
 

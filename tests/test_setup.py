@@ -1,19 +1,25 @@
 """First-run setup builds missing outputs in order and keeps existing ones."""
 
+import os
 import tempfile
 
 from povista.models.delay import DelayParams
+from povista.plans import delay
 from povista.plans.setup import STEPS, first_run_setup
 from povista.sources import storage
 
 
-def test_setup_builds_then_keeps(spark, sf001):
-    root = tempfile.mkdtemp(prefix="run-")
+def test_setup_builds_then_keeps(spark, sf001, tmp_path):
+    # A path of its own, so that no other test has built outputs for it.
+    source = str(tmp_path / "data")
+    os.symlink(sf001, source)
     quick = DelayParams(trees=5, folds=2)
-    first = [tuple(r) for r in first_run_setup(spark, sf001, root, quick).collect()]
+    first = [tuple(r) for r in first_run_setup(spark, source, quick).collect()]
     assert first == [(i + 1, s, "built") for i, s in enumerate(STEPS)]
-    second = [tuple(r) for r in first_run_setup(spark, sf001, root, quick).collect()]
+    second = [tuple(r) for r in first_run_setup(spark, source, quick).collect()]
     assert second == [(i + 1, s, "kept") for i, s in enumerate(STEPS)]
+    model = delay.saved_model_path(spark, source, quick)
+    assert spark.read.parquet(f"{model}/metrics").count() and model == storage.latest_version(spark, delay.model_folder(spark, source, quick))
 
 
 def test_uncommitted_output_does_not_count(spark):
