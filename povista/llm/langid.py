@@ -229,7 +229,7 @@ def predict(docs: DataFrame, model: ByteTagger | None, text: str = "text", langu
             best = np.where(known, np.clip(pooled.max(1), 0, 1), 0.0)
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in kept), pa.array(found, pa.string()), pa.array(best)], schema.names)
 
-    return rest.withColumn("_readable", readable).mapInArrow(label, schema)
+    return rest.select("*", readable.alias("readable" + "_" * max(map(len, docs.columns)))).mapInArrow(label, schema)
 
 
 def held_out(key: Column, folds: int) -> Column:

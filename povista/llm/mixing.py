@@ -9,7 +9,7 @@ joins and aggregates over one row per combination of levels.
 Rates become whole copies, a document's rate rounded down or up. Sizes of a
 source are settled from the largest to the smallest, each making up for what
 the larger ones left over, so a source's words end within about its smallest
-document of the target. Which documents of equal size get the extra copy is
+document of the target (unless one document outweighs all others). Which documents of equal size get the extra copy is
 drawn by a hash of the key, so reruns agree.
 
 Defined results: a null or empty text has size 0 and is never repeated; a
@@ -138,7 +138,9 @@ def mixed(docs: DataFrame, weights: list[float], share: float = 1.5, most: int =
 
     Rows are told apart by a hash of all their columns, so ids may be null or repeated.
     """
-    named = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    counts = mix(named, weights, share, most, "_row", text, source).groupBy("_row").agg(F.sum("copies").alias("_copies"))
-    taken = named.dropDuplicates(["_row"]).join(counts.where("_copies > 0"), "_row")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns)
+    row = F.xxhash64(*docs.columns).alias("row")
+    counts = mix(docs.select(row, F.col(text).alias("text"), F.col(source).alias("source")), weights, share, most, "row", "text", "source")
+    counts = counts.groupBy("row").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    whole = docs.select(row, F.struct(*docs.columns).alias("whole")).dropDuplicates(["row"])
+    again = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
+    return whole.join(counts, "row").select("whole", again).select("whole.*")
