@@ -13,9 +13,11 @@ rows with a null id come first; rows that repeat an id stand in order of text.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,50 +34,78 @@ SHARD_TOKENS = 1 << 22
 REMEMBERED = 1_000_000
 
 
+#: Words of ASCII marks and Latin-1 letters, and their parts in lower case: letters, digits one by one, runs of marks.
+_LATIN = re.compile(r"[!-&(-;=-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: A part that needs no normalising or splitting before the tokenizer's model.
+_SINGLE = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
+_MARKS = "!\"#$%&()*+,-./:;=?@[]^_{|}~"
+
+
+def word_parts(word: str) -> list[str]:
+    """Parts of a word whose ids, one after another, are the word's ids.
+
+    Words with an apostrophe stay whole, as do those with ``<``, which may
+    begin a special token; of words in other scripts only the marks at the end come off.
+    """
+    if _LATIN.fullmatch(word):
+        return _PARTS.findall(word.lower())
+    core = word.rstrip(_MARKS)
+    # The last letter may turn into a letter and an accent, which would belong to the marks.
+    apart = "<" not in word and len(core) < len(word) and core[-1:].lower()[-1:].isalpha()
+    return [core, word[len(core):]] if apart else [word]
+
+
 class WordEncoder:
     """Ids of whole texts from a ``tokenizers`` file, each distinct word encoded once.
 
-    Right for tokenizers that drop white space before they split words, which
-    is checked against the library when the encoder is made.
+    Words are encoded apart if the tokenizer drops white space before it splits
+    words, and in parts if it splits them as :func:`word_parts` does; both are
+    checked against the library when the encoder is made.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
-        self.cores: dict[bytes, bytes] = {}
-        trial = "A word, another\n\tWORD's end.  2 x. 7,"
+        self.parts: dict[str, bytes] = {}
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
+        trial = "A word, another\n\tWORD's end.  2 x. 7, ab12## c-d_e *** 19.5 (Überall), qxzvkw"
         whole = self._ids([trial])[0]
         self.by_word = whole == b"".join(self._ids(trial.split()))
-        self.by_core = self.by_word and whole == b"".join(self._word(w.encode()) for w in trial.split())
+        self.by_part = False
+        if self.by_word:
+            words = [w.encode() for w in trial.split()]
+            self._learn_parts(words)
+            self.by_part = whole == b"".join(self.known[w] for w in words)
+            self.known.clear()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _core(self, word: bytes) -> tuple[bytes, bytes]:
-        """A plain word in lower case, and the full stop or comma that follows it."""
-        end = word[-1:] if word[-1:] in (b".", b",") and word[-2:-1].isalnum() else b""
-        core = word[:-1] if end else word
-        return (core.lower() if core.isalnum() else core), end
-
-    def _word(self, word: bytes) -> bytes:
-        core, end = self._core(word)
-        for part in (core, end):
-            if part and part not in self.cores:
-                self.cores[part] = self._ids([part.decode()])[0]
-        return self.cores[core] + self.cores.get(end, b"")
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_parts(self, words: list[bytes]) -> None:
+        """Remember the ids of new words, each distinct part of them encoded once."""
+        split = [word_parts(w.decode()) for w in words]
+        new = set().union(*split).difference(self.parts)
+        tokenize = self.tokenizer.model.tokenize
+        rest = []
+        for part in new:
+            if _SINGLE.fullmatch(part):
+                self.parts[part] = array("I", [t.id for t in tokenize(part if part.isascii() else part.translate(self.spelling))]).tobytes()
+            else:
+                rest.append(part)
+        self.parts.update(zip(rest, self._ids(rest)))
+        ids = self.parts.__getitem__
+        self.known.update((w, ids(p[0]) if len(p) == 1 else b"".join(map(ids, p))) for w, p in zip(words, split))
 
     def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words; those that differ in case or a final stop are encoded once."""
-        if not self.by_core:
+        if self.by_part:
+            self._learn_parts(words)
+        else:
             self.known.update(zip(words, self._ids([w.decode() for w in words])))
-            return
-        split = [self._core(w) for w in words]
-        new = list({core for core, _ in split}.difference(self.cores))
-        self.cores.update(zip(new, self._ids([w.decode() for w in new])))
-        self.known.update((w, self.cores[core] + self.cores[end] if end else self.cores[core]) for w, (core, end) in zip(words, split))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
@@ -85,8 +115,8 @@ class WordEncoder:
         words = set().union(*split)
         if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
-        if len(self.cores) > REMEMBERED:
-            self.cores = {end: self.cores[end] for end in (b".", b",") if end in self.cores}
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
         self._learn(list(words.difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
