@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from povista.functions import cleaning as C
 from povista.functions.formatting import risk_level
 from povista.models.delay import DelayModel, DelayParams, feature_table, base_columns, latest_date
-from povista.models import delay as D
+from povista.models import delay as D, metrics as M
 from povista.operators import vendors as V
 from povista.operators.orders import distinct_lines, pending_lines
 from povista.operators.reports import vendors_per_product
@@ -16,6 +16,8 @@ from povista.sources import storage
 
 RISK_THRESHOLD = 0.30
 FALLBACK_ROWS = 20
+# Thresholds a user can choose from, in percent.
+THRESHOLD_CHOICES = range(10, 100, 5)
 
 
 def model_folder(spark: SparkSession, source: str, params: DelayParams) -> str:
@@ -163,20 +165,55 @@ def product_risk_summary(spark: SparkSession, source: str) -> DataFrame:
             .withColumn("vendors", F.coalesce("vendors", F.lit(0)).cast("bigint")))
 
 
-def delay_model_report(spark: SparkSession, source: str) -> DataFrame:
-    """Per-class precision, recall, F1 and support of the saved model on its holdout,
+def scored_holdout(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """The holdout lines of the model saved in ``path``, scored as the table holds them now."""
+    held = spark.read.parquet(f"{path}/split").where("is_test").select("line_id")
+    labelled = tables(spark, source).order_lines.where(F.col("late_delivery_risk").isin(0, 1))
+    return DelayModel.load(spark, path).score(distinct_lines(labelled).join(held, "line_id", "left_semi"))
+
+
+def delay_confusion_matrix(spark: SparkSession, source: str, params: DelayParams = DelayParams()) -> DataFrame:
+    """Holdout counts of actual against predicted class."""
+    scored = scored_holdout(spark, source, saved_model_path(spark, source, params))
+    predicted = (F.col("delay_probability") >= params.decision_threshold).cast("int")
+    return M.confusion_matrix(scored.withColumn("pred", predicted), "label", "pred")
+
+
+def delay_model_report(spark: SparkSession, source: str, params: DelayParams = DelayParams()) -> DataFrame:
+    """Per-class precision, recall, F1 and support on the holdout,
     with accuracy and the macro and weighted means."""
-    return spark.read.parquet(f"{saved_model_path(spark, source)}/class_report")
+    cells = [tuple(r) for r in delay_confusion_matrix(spark, source, params).collect()]
+    rows = [(r["cls"], r["precision"], r["recall"], r["f1"], r["support"]) for r in M.classification_report(cells)]
+    return spark.createDataFrame(rows, "class string, precision double, recall double, f1 double, support double")
 
 
-def delay_feature_importance(spark: SparkSession, source: str) -> DataFrame:
-    """The 15 most important features of the saved model."""
-    return spark.read.parquet(f"{saved_model_path(spark, source)}/importances")
+def delay_feature_importance(spark: SparkSession, source: str, params: DelayParams = DelayParams()) -> DataFrame:
+    """The 15 most important features of the model of the current resolved lines."""
+    fingerprint = D.data_fingerprint(tables(spark, source).order_lines)
+    return spark.read.parquet(f"{saved_model_path(spark, source, params, fingerprint=fingerprint)}/importances")
+
 
+def delay_threshold_choice(spark: SparkSession, source: str, params: DelayParams = DelayParams()) -> DataFrame:
+    """Per risk threshold, the pending lines it flags and how right it was on the holdout.
 
-def delay_confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
-    """Holdout counts of actual against predicted class (threshold 0.5)."""
-    return spark.read.parquet(f"{saved_model_path(spark, source)}/confusion")
+    Both populations are counted in one pass for all thresholds.
+    """
+    path = saved_model_path(spark, source, params)
+    pending = score_pending(spark, source, DelayModel.load(spark, path))
+    held = scored_holdout(spark, source, path).select("delay_probability", F.col("label").alias("late"))
+    both = held.unionByName(pending.select("delay_probability", F.lit(None).cast("int").alias("late")))
+    late = F.coalesce(F.col("late") == 1, F.lit(False))
+    counts = [F.count_if(late).alias("late_lines")]
+    for pct in THRESHOLD_CHOICES:
+        flagged = F.col("delay_probability") >= pct / 100
+        counts.append(F.struct(
+            F.lit(pct).alias("threshold_pct"), F.count_if(flagged & F.col("late").isNull()).alias("pending_flagged"),
+            F.count_if(flagged & F.col("late").isNotNull()).alias("holdout_flagged"),
+            F.count_if(flagged & late).alias("late_flagged")).alias(f"at_{pct}"))
+    table = both.agg(*counts).select("late_lines", F.inline(F.array(*[f"at_{pct}" for pct in THRESHOLD_CHOICES])))
+    share = lambda of: F.when(F.col(of) > 0, F.col("late_flagged") / F.col(of))
+    return table.select("threshold_pct", "pending_flagged", "holdout_flagged", "late_flagged",
+                        share("holdout_flagged").alias("precision"), share("late_lines").alias("recall"))
 
 
 def delay_model_drift(spark: SparkSession, source: str,

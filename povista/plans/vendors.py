@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from povista.operators import awards as A
 from povista.operators import vendors as V
 from povista.plans.common import output, report_counts, tables, write_and_read
 from povista.sources import storage
@@ -60,6 +61,21 @@ def validate_vendor_offers(spark: SparkSession, source: str) -> DataFrame:
     return out
 
 
+def vendor_preview(spark: SparkSession, source: str, n: int = 100) -> DataFrame:
+    """The ``n`` quotes with the smallest ``offer_id``, as stored."""
+    return tables(spark, source).vendor_offers.drop("quoted_at").orderBy("offer_id").limit(n)
+
+
+def vendor_lead_time_reliability(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return A.vendor_lead_time_reliability(t.order_lines, t.line_awards, t.vendor_offers, t.vendor_pool)
+
+
+def vendor_switch_plan(spark: SparkSession, source: str) -> DataFrame:
+    t = tables(spark, source)
+    return A.vendor_switch_plan(t.order_lines, t.line_awards, t.vendor_offers, t.vendor_pool)
+
+
 def build_alternate_vendors(spark: SparkSession, source: str, seed: int = 42,
                             lines: DataFrame | None = None) -> DataFrame:
     """Draw the alternate-vendor table from the order catalogue and replace it whole."""

@@ -31,6 +31,10 @@ VENDOR_OFFERS_SCHEMA = (
     "on_time_rate_pct double, preference_rank int, quoted_at timestamp_ntz"
 )
 
+LINE_AWARDS_SCHEMA = (
+    "award_id bigint, line_id bigint, vendor_id bigint, offer_id bigint, awarded_at timestamp_ntz"
+)
+
 ORDER_FEED_SCHEMA = "file_name string, line_no int, line_text string"
 
 VENDOR_POOL_SCHEMA = "vendor_id bigint, vendor_name string, home_state string"
@@ -41,6 +45,7 @@ SCHEMAS = {
     "order_lines": ORDER_LINES_SCHEMA,
     "status_events": STATUS_EVENTS_SCHEMA,
     "vendor_offers": VENDOR_OFFERS_SCHEMA,
+    "line_awards": LINE_AWARDS_SCHEMA,
     "order_feed": ORDER_FEED_SCHEMA,
     "vendor_pool": VENDOR_POOL_SCHEMA,
     "place_pool": PLACE_POOL_SCHEMA,
