@@ -22,16 +22,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from povista.llm.tables import one_task_each, shared_folder, written
 from povista.llm.wavelet import WaveletMatrix
+from povista.llm.words import text_slices
 
 SHARD_TOKENS = 1 << 22
 #: Distinct words whose ids a worker remembers; a full memory starts over.
 REMEMBERED = 1_000_000
+#: Text encoded at a time; a longer text is encoded alone.
+ENCODED_BYTES = 12 << 20
 
 
 #: Words of ASCII marks and Latin-1 letters, and their parts in lower case: letters, digits one by one, runs of marks.
@@ -56,6 +60,17 @@ def word_parts(word: str) -> list[str]:
     return [core, word[len(core):]] if apart else [word]
 
 
+class Remembered(dict):
+    """Values worked out when they are first asked for."""
+
+    def __init__(self, make):
+        self.make = make
+
+    def __missing__(self, key):
+        value = self[key] = self.make(key)
+        return value
+
+
 class WordEncoder:
     """Ids of whole texts from a ``tokenizers`` file, each distinct word encoded once.
 
@@ -69,56 +84,47 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
+        self.parts = Remembered(self._part_ids)
+        self.words = Remembered(self._word_ids)
         trial = "A word, another\n\tWORD's end.  2 x. 7, ab12## c-d_e *** 19.5 (Überall), qxzvkw"
-        whole = self._ids([trial])[0]
-        self.by_word = whole == b"".join(self._ids(trial.split()))
-        self.by_part = False
-        if self.by_word:
-            words = [w.encode() for w in trial.split()]
-            self._learn_parts(words)
-            self.by_part = whole == b"".join(self.known[w] for w in words)
-            self.known.clear()
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn_parts(self, words: list[bytes]) -> None:
-        """Remember the ids of new words, each distinct part of them encoded once."""
-        split = [word_parts(w.decode()) for w in words]
-        new = set().union(*split).difference(self.parts)
-        tokenize = self.tokenizer.model.tokenize
-        rest = []
-        for part in new:
-            if _SINGLE.fullmatch(part):
-                self.parts[part] = array("I", [t.id for t in tokenize(part if part.isascii() else part.translate(self.spelling))]).tobytes()
-            else:
-                rest.append(part)
-        self.parts.update(zip(rest, self._ids(rest)))
-        ids = self.parts.__getitem__
-        self.known.update((w, ids(p[0]) if len(p) == 1 else b"".join(map(ids, p))) for w, p in zip(words, split))
-
-    def _learn(self, words: list[bytes]) -> None:
-        if self.by_part:
-            self._learn_parts(words)
-        else:
-            self.known.update(zip(words, self._ids([w.decode() for w in words])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
+        whole, words = self._ids(trial), trial.encode().split()
+        self.by_word = whole == b"".join(self._ids(w.decode()) for w in words)
+        self.by_part = whole == b"".join(map(self._word_ids, words))
+        if not self.by_part:
+            self.words = Remembered(lambda word: self._ids(word.decode()))
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _part_ids(self, part: str) -> bytes:
+        if not _SINGLE.fullmatch(part):
+            return self._ids(part)
+        spelled = part if part.isascii() else part.translate(self.spelling)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+
+    def _word_ids(self, word: bytes) -> bytes:
+        parts = word_parts(word.decode())
+        return self.parts[parts[0]] if len(parts) == 1 else b"".join(map(self.parts.__getitem__, parts))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Little-endian 32-bit ids of each text; a null text has none."""
+        texts = texts.fill_null("")
         if not self.by_word:
-            return self._ids(texts)
-        split = [t.encode().split() for t in texts]
-        words = set().union(*split)
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-        self._learn(list(words.difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            return [self._ids(t) for t in texts.to_pylist()]
+        for known in (self.words, self.parts):
+            if len(known) > REMEMBERED:
+                known.clear()
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
+        ids = pa.array(map(self.words.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(words.indices)
+        # The ids of all words lie one after another; each text's are cut out.
+        _, ends, data = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        data = memoryview(data or b"")
+        return [bytes(data[i:j]) for i, j in zip(cuts[:-1], cuts[1:])]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -170,9 +176,9 @@ def _write(folder: str, tokenizer: str, end_id: int, shard_tokens: int):
             return row
 
         for b in batches:
-            for k in range(0, len(b), 256):
-                some = b.slice(k, 256)
-                for own, tokens in zip(some.column("id").to_pylist(), encode([t or "" for t in some.column("text").to_pylist()])):
+            for first, last, *_ in text_slices(b.column("text"), ENCODED_BYTES):
+                some = b.slice(first, last - first)
+                for own, tokens in zip(some.column("id").to_pylist(), encode(some.column("text"))):
                     ids.append(own)
                     parts.append(tokens + end)
                     lengths.append(len(tokens) // 4 + 1)

@@ -34,10 +34,10 @@ class WaveletMatrix:
         ids = ids.astype(np.uint16 if digits <= 16 else np.uint32)
         planes = []
         for k in range(digits - 1, -1, -1):
-            bit = (ids >> k) & 1 == 1
+            bit = (ids & ids.dtype.type(1 << k)).astype(bool)
             planes.append(np.packbits(bit))
             if k:
-                ids = np.concatenate([ids[~bit], ids[bit]])
+                ids = np.concatenate([ids.take(np.flatnonzero(~bit)), ids.take(np.flatnonzero(bit))])
         return cls(len(ids), planes)
 
     def _rank(self, level: int, i: int) -> int:
@@ -100,8 +100,8 @@ class WaveletMatrix:
             bit = np.unpackbits(plane, count=self.size).view(bool)
             up = np.empty_like(ids)
             zeros = self.zeros[len(self.planes) - 1 - k]
-            up[~bit] = ids[:zeros]
-            up[bit] = ids[zeros:] | ids.dtype.type(1 << k)
+            up[np.flatnonzero(~bit)] = ids[:zeros]
+            up[np.flatnonzero(bit)] = ids[zeros:] | ids.dtype.type(1 << k)
             ids = up
         return ids
 

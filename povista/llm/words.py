@@ -34,8 +34,8 @@ def keys(n: int, seed: int) -> np.ndarray:
     return mix(steps + np.uint64(seed)) | np.uint64(1)
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield (first row, end row, bytes, row offsets) for slices of a text column; nulls are empty."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield (first row, end row, bytes, row offsets) for slices of about ``size`` bytes of a text column; nulls are empty."""
     if column.null_count:
         column = column.fill_null("")
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
@@ -47,7 +47,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        end = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         end = min(n, max(end, first + 1))
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end

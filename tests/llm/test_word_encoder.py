@@ -2,15 +2,29 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from povista.llm.tokenfile import WordEncoder
 
 
+def library_ids(encoder, text):
+    return np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+
+
 @pytest.mark.parametrize("text", [
     "", " \t\n", "Plain words, in 2 sentences.", "item19## a_b-c *** (x)", "it's DON'T 'll.", "Überall, naïve; ÉCOLE!",
     "a letter whose lower case has an accent: İ. İ#", "中文, текст... ½² Ⅷ", "a<|endoftext|>b <|startoftext|>.", "zero​width\x01 é,"])
 def test_ids_equal_the_library(text):
     encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert encoder.by_part
-    assert encoder.encode([text]) == encoder._ids([text])
+    assert encoder.encode(pa.array([text])) == [library_ids(encoder, text)]
+
+
+def test_ids_of_many_texts_stay_apart():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["left out", "two words", None, "", "  edges  ", "again two words", *(f"a{chr(i)}b" for i in range(128))]
+    for kind in (pa.string(), pa.large_string()):
+        assert encoder.encode(pa.array(texts, kind)[1:]) == [library_ids(encoder, t or "") for t in texts[1:]]
+    assert encoder.encode(pa.array([], pa.string())) == []
