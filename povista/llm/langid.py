@@ -26,6 +26,8 @@ from povista.llm.words import span_hashes, text_slices, word_spans
 
 UNKNOWN = "und"
 REACH = 16
+#: Text labelled at a time, each distinct word of it once; a longer text is labelled alone.
+POOLED_BYTES = 8 << 20
 
 
 @dataclass
@@ -223,7 +225,9 @@ def predict(docs: DataFrame, model: ByteTagger | None, text: str = "text", langu
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(model.languages, object)
         for b in batches:
-            pooled = _pool(model, b.column(text))
+            column, pooled = b.column(text), np.zeros((len(b), len(names)))
+            for first, end, *_ in text_slices(column, POOLED_BYTES):
+                pooled[first:end] = _pool(model, column.slice(first, end - first))
             known = b.columns[-1].to_numpy(zero_copy_only=False)
             found = np.where(known, names[pooled.argmax(1)], UNKNOWN)
             best = np.where(known, np.clip(pooled.max(1), 0, 1), 0.0)

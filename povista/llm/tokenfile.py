@@ -32,8 +32,8 @@ from povista.llm.wavelet import WaveletMatrix
 from povista.llm.words import text_slices
 
 SHARD_TOKENS = 1 << 22
-#: Distinct words whose ids a worker remembers; a full memory starts over.
-REMEMBERED = 1_000_000
+#: Distinct parts of words whose ids a worker remembers, about 200 bytes each; a full memory starts over.
+REMEMBERED = 500_000
 #: Text encoded at a time; a longer text is encoded alone.
 ENCODED_BYTES = 12 << 20
 
@@ -52,6 +52,8 @@ def word_parts(word: str) -> list[str]:
     Words with an apostrophe stay whole, as do those with ``<``, which may
     begin a special token; of words in other scripts only the marks at the end come off.
     """
+    if word.isascii() and word.isalpha():
+        return [word.lower()]
     if _LATIN.fullmatch(word):
         return _PARTS.findall(word.lower())
     core = word.rstrip(_MARKS)
@@ -72,7 +74,7 @@ class Remembered(dict):
 
 
 class WordEncoder:
-    """Ids of whole texts from a ``tokenizers`` file, each distinct word encoded once.
+    """Ids of whole texts from a ``tokenizers`` file, each distinct word of a slice looked up once.
 
     Words are encoded apart if the tokenizer drops white space before it splits
     words, and in parts if it splits them as :func:`word_parts` does; both are
@@ -87,13 +89,10 @@ class WordEncoder:
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
         self.parts = Remembered(self._part_ids)
-        self.words = Remembered(self._word_ids)
         trial = "A word, another\n\tWORD's end.  2 x. 7, ab12## c-d_e *** 19.5 (Überall), qxzvkw"
-        whole, words = self._ids(trial), trial.encode().split()
-        self.by_word = whole == b"".join(self._ids(w.decode()) for w in words)
+        whole, words = self._ids(trial), trial.split()
+        self.by_word = whole == b"".join(map(self._ids, words))
         self.by_part = whole == b"".join(map(self._word_ids, words))
-        if not self.by_part:
-            self.words = Remembered(lambda word: self._ids(word.decode()))
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
@@ -104,8 +103,8 @@ class WordEncoder:
         spelled = part if part.isascii() else part.translate(self.spelling)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
 
-    def _word_ids(self, word: bytes) -> bytes:
-        parts = word_parts(word.decode())
+    def _word_ids(self, word: str) -> bytes:
+        parts = word_parts(word)
         return self.parts[parts[0]] if len(parts) == 1 else b"".join(map(self.parts.__getitem__, parts))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -113,13 +112,12 @@ class WordEncoder:
         texts = texts.fill_null("")
         if not self.by_word:
             return [self._ids(t) for t in texts.to_pylist()]
-        for known in (self.words, self.parts):
-            if len(known) > REMEMBERED:
-                known.clear()
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
-        ids = pa.array(map(self.words.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(words.indices)
+        word_ids = self._word_ids if self.by_part else self._ids
+        ids = pa.array(map(word_ids, words.dictionary.to_pylist()), pa.large_binary(), size=len(words.dictionary)).take(words.indices)
         # The ids of all words lie one after another; each text's are cut out.
         _, ends, data = ids.buffers()
         cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
