@@ -228,6 +228,7 @@ def predict(docs: DataFrame, model: ByteTagger | None, text: str = "text", langu
             column, pooled = b.column(text), np.zeros((len(b), len(names)))
             for first, end, *_ in text_slices(column, POOLED_BYTES):
                 pooled[first:end] = _pool(model, column.slice(first, end - first))
+            pa.default_memory_pool().release_unused()
             known = b.columns[-1].to_numpy(zero_copy_only=False)
             found = np.where(known, names[pooled.argmax(1)], UNKNOWN)
             best = np.where(known, np.clip(pooled.max(1), 0, 1), 0.0)

@@ -167,6 +167,8 @@ def _write(folder: str, tokenizer: str, end_id: int, shard_tokens: int):
 
         def shard() -> pa.RecordBatch:
             nonlocal ids, parts, lengths, held, number
+            # Arrow keeps what it has freed; the shard needs that memory, and so do later tasks.
+            pa.default_memory_pool().release_unused()
             path = f"{folder}/{task:06d}-{number:06d}-{uuid.uuid4().hex[:8]}.wvmx"
             write_shard(path, ids, lengths, np.frombuffer(b"".join(parts), np.uint32))
             row = pa.RecordBatch.from_pydict({"task": [task], "number": [number], "path": [path], "documents": [len(ids)], "tokens": [held]})
