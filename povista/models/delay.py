@@ -13,19 +13,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from povista.functions import cleaning as C
 from povista.functions.draws import uniform
-from povista.models import metrics as M
-from povista.operators.orders import distinct_lines, order_age_days
+from povista.models import boosting, metrics as M
+from povista.models.boosting import BoostedTrees, BoostParams
+from povista.models.codes import CodeTable
+from povista.operators.orders import distinct_lines, order_age_days, row_fingerprint
 from povista.operators.ranking import rank_within
 from povista.sources import storage
 from povista.sources.storage import workspace
@@ -39,19 +36,16 @@ CODE_COLUMNS = tuple(f"{c}_code" for c in CATEGORICAL_FEATURES)
 FEATURE_COLUMNS = NUMERIC_FEATURES + CODE_COLUMNS
 
 
+# Lines of each class from which the borders of feature bins are taken.
+BORDER_LINES = 25_000
+
+
 @dataclass(frozen=True)
-class DelayParams:
+class DelayParams(BoostParams):
     """Boosted-tree settings and the evaluation design."""
-    trees: int = 400
-    depth: int = 6
-    learning_rate: float = 0.05
-    row_sampling: float = 0.8
-    feature_sampling: float = 0.8
-    seed: int = 42
     holdout: float = 0.2
     folds: int = 5
     decision_threshold: float = 0.5
-    checkpoint_interval: int = 10
 
     def tag(self) -> str:
         return "-".join(str(v) for v in asdict(self).values())
@@ -75,82 +69,43 @@ def base_columns(lines: DataFrame, as_of: dt.datetime | None) -> DataFrame:
     return out
 
 
-def fit_code_tables(base: DataFrame) -> PipelineModel:
-    """Codes 0..k-1 per category column, in ascending order, fitted on resolved lines.
-
-    Unseen values get code k. Only the distinct values of each column (a
-    category-sized list) are gathered.
-    """
-    indexer = StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
-                            stringOrderType="alphabetAsc", handleInvalid="keep")
-    return Pipeline(stages=[indexer]).fit(base.where(C.is_resolved("status")))
+def fit_code_tables(base: DataFrame) -> CodeTable:
+    """Codes per category column, fitted on resolved lines."""
+    return CodeTable.fit(base.where(C.is_resolved("status")), CATEGORICAL_FEATURES)
 
 
-def feature_table(base: DataFrame, codes: PipelineModel) -> DataFrame:
+def feature_table(base: DataFrame, codes: CodeTable) -> DataFrame:
     """Line id, the eleven numbers as doubles and four integer codes."""
-    coded = codes.transform(base)
-    return coded.select(
-        "line_id", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
-        *[F.col(f"{c}_idx").cast("int").alias(f"{c}_code") for c in CATEGORICAL_FEATURES],
+    return codes.encode(base).select(
+        "line_id", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES], *CODE_COLUMNS,
         "status", "label", "product_name", "raw_sales")
 
 
-def assemble(features: DataFrame) -> DataFrame:
-    # Plain double casts carry no nominal metadata, so codes are split as
-    # ordered numbers, as the model is specified.
-    cols = [F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS]
-    tmp = features.select("*", *[c.alias(f"_f{i}") for i, c in enumerate(cols)])
-    va = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(cols))], outputCol="features",
-                         handleInvalid="keep")
-    return va.transform(tmp).drop(*[f"_f{i}" for i in range(len(cols))])
-
-
-def _classifier(p: DelayParams) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="features", labelCol="label_d", maxIter=p.trees, maxDepth=p.depth,
-        stepSize=p.learning_rate, subsamplingRate=p.row_sampling,
-        featureSubsetStrategy=str(p.feature_sampling), seed=p.seed, maxBins=64,
-        checkpointInterval=p.checkpoint_interval, cacheNodeIds=True)
-
-
-def _stable_input(df: DataFrame, partitions: int) -> DataFrame:
-    """Hash-partitioned and sorted by line, so sampling inside the fit is repeatable."""
-    return df.repartition(partitions, "line_id").sortWithinPartitions("line_id")
-
-
-def probability(scored: DataFrame) -> F.Column:
-    return vector_to_array("probability")[1]
-
-
 class DelayModel:
     """Code tables, boosted trees and the as-of date for order age."""
 
-    def __init__(self, codes: PipelineModel, gbt: GBTClassificationModel,
-                 as_of: dt.datetime | None, params: DelayParams):
-        self.codes, self.gbt, self.as_of, self.params = codes, gbt, as_of, params
+    def __init__(self, codes: CodeTable, trees: BoostedTrees, as_of: dt.datetime | None, params: DelayParams):
+        self.codes, self.trees, self.as_of, self.params = codes, trees, as_of, params
 
     def features(self, lines: DataFrame) -> DataFrame:
         return feature_table(base_columns(lines, self.as_of), self.codes)
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Distinct lines with their late-delivery probability (``delay_probability``)."""
-        scored = self.gbt.transform(assemble(self.features(lines)))
-        return scored.withColumn("delay_probability", probability(scored)).drop(
-            "features", "rawPrediction", "probability", "prediction")
+        return self.features(lines).withColumn("delay_probability", self.trees.probability())
 
     def save(self, path: str) -> None:
+        spark = SparkSession.getActiveSession()
         self.codes.save(os.path.join(path, "codes"))
-        self.gbt.save(os.path.join(path, "trees"))
-        meta = {"as_of": self.as_of.isoformat() if self.as_of else None,
-                "features": list(FEATURE_COLUMNS), "params": asdict(self.params)}
-        storage.write_text(SparkSession.getActiveSession(), os.path.join(path, "meta.json"), json.dumps(meta))
+        self.trees.save(spark, path)
+        meta = {"as_of": self.as_of.isoformat() if self.as_of else None, "params": asdict(self.params)}
+        storage.write_text(spark, os.path.join(path, "meta.json"), json.dumps(meta))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DelayModel":
         meta = json.loads(storage.read_text(spark, os.path.join(path, "meta.json")))
         as_of = dt.datetime.fromisoformat(meta["as_of"]) if meta["as_of"] else None
-        return cls(PipelineModel.load(os.path.join(path, "codes")),
-                   GBTClassificationModel.load(os.path.join(path, "trees")),
+        return cls(CodeTable.load(spark, os.path.join(path, "codes"), CATEGORICAL_FEATURES), BoostedTrees.load(spark, path),
                    as_of, DelayParams(**meta["params"]))
 
 
@@ -163,109 +118,76 @@ class TrainingResult:
     importances: list[tuple[str, float]]
     class_counts: dict
     split: DataFrame
+    loss_curve: DataFrame
 
 
 def data_fingerprint(order_lines: DataFrame) -> str:
     """A text that changes with the rows a model learns from, not with their order or redelivery."""
-    learned = order_lines.where(C.is_resolved(C.clean_status("order_status"))).drop("loaded_at").distinct()
-    rows, mark = learned.agg(F.count("*"), F.bit_xor(F.xxhash64(*sorted(learned.columns)))).first()
+    learned = order_lines.where(C.is_resolved(C.clean_status("order_status"))).drop("loaded_at")
+    marks = learned.select(row_fingerprint(sorted(learned.columns)).alias("mark")).distinct()
+    rows, mark = marks.agg(F.count("*"), F.bit_xor("mark")).first()
     return f"{rows}-{(mark or 0) & (1 << 64) - 1:016x}"
 
 
-def training_data(order_lines: DataFrame, params: DelayParams):
-    """Code tables, as-of date and the persisted, assembled training rows.
+def labelled(features: DataFrame) -> DataFrame:
+    """The resolved lines whose label is known: those a model learns from or is judged by."""
+    return features.where(C.is_resolved("status") & F.col("label").isin(0, 1))
+
+
+def ranked_by_class(rows: DataFrame, seed: int) -> DataFrame:
+    """Rows with their rank within their class (``class_rank``), in the order of a seeded hash of the line id.
 
-    The holdout is the first 20% of each class and the cross-validation
-    folds are class rank modulo 5, with ranks taken in the order of a seeded
-    hash of the line id (exact, stratified, and independent of partitioning).
+    Written once, as every pass of training reads them.
     """
-    spark = order_lines.sparkSession
-    lines = distinct_lines(order_lines)
-    as_of = latest_date(order_lines)
-    base = base_columns(lines, as_of)
-    codes = fit_code_tables(base)
-    feats = feature_table(base, codes)
-    rows = feats.where(C.is_resolved("status") & F.col("label").isin(0, 1)).withColumns({
-        "label_d": F.col("label").cast("double"), "_u": uniform(F.lit(params.seed), "line_id")})
-    # Ranking reads the rows several times; materialise them once in the
-    # shared checkpoint folder instead of recomputing features per pass.
-    workspace(spark)
-    rows = rows.checkpoint()
-    ranked = rank_within(rows, "label", ["_u", "line_id"], "class_rank")
-    ranked = ranked.withColumns({
-        "is_test": F.col("class_rank") < F.round(F.col("class_rank_of") * params.holdout),
-        "fold": (F.col("class_rank") % params.folds).cast("int")})
-    data = assemble(ranked).select("line_id", "label", "label_d", "features", "is_test", "fold")
-    total = data.count()
-    partitions = total // 20_000 + 1
-    # From the row count alone: row sampling inside the fit depends on partitions.
-    data = _stable_input(data, partitions).persist()
-    class_counts = {r["label"]: r["count"] for r in data.groupBy("label").count().collect()}
-    return codes, as_of, data, class_counts
+    workspace(rows.sparkSession)
+    rows = rows.withColumn("_u", uniform(F.lit(seed), "line_id")).checkpoint()
+    return rank_within(rows, "label", ["_u", "line_id"], "class_rank").drop("_u").checkpoint()
 
 
-def _fit_all(params: DelayParams, frames: list[DataFrame]) -> list[GBTClassificationModel]:
-    """Fit one model per frame, concurrently, as separate Spark jobs."""
-    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
-        return list(pool.map(lambda df: _classifier(params).fit(df), frames))
+def fit_trees(rows: DataFrame, learns: list[Column], params: BoostParams,
+              features: tuple[str, ...] = FEATURE_COLUMNS) -> list[BoostedTrees]:
+    """One model per condition in ``learns``, from ranked rows."""
+    return boosting.fit(rows, list(features), "label", "line_id", learns, rows.where(F.col("class_rank") < BORDER_LINES), params)
 
 
-def cv_metrics(data: DataFrame, models: list[GBTClassificationModel]) -> list[tuple[str, float]]:
+def cv_metrics(rows: DataFrame, models: list[BoostedTrees]) -> list[tuple[str, float]]:
     """Mean and population deviation of the fold AUCs."""
-    aucs = []
-    for k, m in enumerate(models):
-        fold = m.transform(data.where(F.col("fold") == k))
-        aucs.append(M.roc_auc(fold.withColumn("p", probability(fold)), "label", "p"))
-    mean = sum(aucs) / len(aucs)
-    std = (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5
-    return [("cv_auc_mean", mean), ("cv_auc_std", std)]
+    aucs = [M.roc_auc(rows.where(F.col("fold") == k).withColumn("p", m.probability()), "label", "p") for k, m in enumerate(models)]
+    known = [a for a in aucs if a is not None]
+    if not known:
+        return []
+    mean = sum(known) / len(known)
+    return [("cv_auc_mean", mean), ("cv_auc_std", (sum((a - mean) ** 2 for a in known) / len(known)) ** 0.5)]
 
 
-def train(order_lines: DataFrame, params: DelayParams = DelayParams(),
-          cross_validate: bool = True) -> TrainingResult:
-    """Fit the classifier on resolved lines and evaluate it on the holdout.
+def train(order_lines: DataFrame, params: DelayParams = DelayParams()) -> TrainingResult:
+    """Fit the classifier on resolved lines and evaluate it on the holdout and by cross-validation.
 
-    With ``cross_validate`` the fold models are fitted alongside the
-    holdout model, all concurrently.
+    The holdout is the first 20% of each class and the folds are class rank
+    modulo 5: exact, stratified, and independent of partitioning. The fold
+    models grow in the same passes as the model that is kept.
     """
-    codes, as_of, data, class_counts = training_data(order_lines, params)
-    frames = [data.where(~F.col("is_test"))]
-    if cross_validate:
-        frames += [data.where(F.col("fold") != k) for k in range(params.folds)]
-    models = _fit_all(params, frames)
-    gbt = models[0]
-
-    test = gbt.transform(data.where(F.col("is_test")))
-    test = test.withColumns({"p": probability(test),
-                             "pred": (probability(test) >= params.decision_threshold).cast("int")}).persist()
-    auc = M.roc_auc(test, "label", "p")
-    loss = M.log_loss(test, "label", "p")
-    confusion = [(r["actual"], r["predicted"], r["count"])
-                 for r in M.confusion_matrix(test, "label", "pred").collect()]
+    as_of = latest_date(order_lines)
+    base = base_columns(distinct_lines(order_lines), as_of)
+    codes = fit_code_tables(base)
+    rows = ranked_by_class(labelled(feature_table(base, codes)), params.seed).withColumns({
+        "is_test": F.col("class_rank") < F.round(F.col("class_rank_of") * params.holdout),
+        "fold": F.col("class_rank") % params.folds})
+    trees, *folds = fit_trees(rows, [~F.col("is_test"), *[F.col("fold") != k for k in range(params.folds)]], params)
+
+    held = rows.where("is_test").withColumn("p", trees.probability()).persist()
+    test = held.withColumn("pred", (F.col("p") >= params.decision_threshold).cast("int"))
+    curve = trees.loss_by_tree(rows.where("is_test"), "label").checkpoint()
+    confusion = [tuple(r) for r in M.confusion_matrix(test, "label", "pred").collect()]
     report = M.classification_report(confusion)
     accuracy = next(r["precision"] for r in report if r["cls"] == "accuracy")
-    metrics = [("holdout_auc", auc), ("holdout_log_loss", loss), ("holdout_accuracy", accuracy)]
-    if cross_validate:
-        metrics += cv_metrics(data, models[1:])
-    # Which lines trained the model, kept (checkpointed) so later
-    # evaluations can leave them out.
-    split = data.select("line_id", "is_test").checkpoint()
-    test.unpersist()
-    data.unpersist()
-
-    importances = sorted(zip(FEATURE_COLUMNS, gbt.featureImportances.toArray().tolist()),
-                         key=lambda kv: -kv[1])[:15]
-    return TrainingResult(DelayModel(codes, gbt, as_of, params), metrics, confusion, report,
-                          importances, class_counts, split)
-
-
-def cross_validate_only(order_lines: DataFrame, params: DelayParams = DelayParams()) -> list[tuple[str, float]]:
-    """Cross-validation metrics alone, for a model already trained and saved."""
-    _, _, data, _ = training_data(order_lines, params)
-    models = _fit_all(params, [data.where(F.col("fold") != k) for k in range(params.folds)])
-    out = cv_metrics(data, models)
-    data.unpersist()
-    return out
+    last = curve.where(F.col("trees") == params.trees).first()
+    metrics = [("holdout_auc", M.roc_auc(test, "label", "p")), ("holdout_log_loss", last and last.log_loss),
+               ("holdout_accuracy", accuracy), *cv_metrics(rows, folds)]
+    held.unpersist()
+    class_counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    return TrainingResult(DelayModel(codes, trees, as_of, params), metrics, confusion, report, trees.importances()[:15],
+                          class_counts, rows.select("line_id", "is_test"), curve)
 
 
 def evaluate(scored: DataFrame, threshold: float = 0.5) -> dict[str, float]:

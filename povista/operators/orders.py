@@ -45,12 +45,18 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
 
 
 def pending_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per pending line.
+    """One row per line whose first delivery is pending.
 
-    Copies of a line differ in ``loaded_at`` only, so the filter comes first
-    and only pending rows are shuffled.
+    The status filter reaches the scan. A later delivery may state another
+    status, so what it keeps is then held against each line's earliest load
+    time, which takes two numbers per line.
     """
-    return distinct_lines(order_lines.where(C.is_pending(C.clean_status("order_status"))))
+    pending = order_lines.where(C.is_pending(C.clean_status("order_status")))
+    if "loaded_at" not in order_lines.columns:
+        return pending
+    first = order_lines.groupBy("line_id").agg(F.min("loaded_at").alias("_first"))
+    earliest = pending.join(first.withColumnRenamed("line_id", "_line"), (F.col("line_id") == F.col("_line")) & (F.col("loaded_at") <= F.col("_first")), "left_semi")
+    return distinct_lines(earliest)
 
 
 def write_orders(orders: DataFrame, output: str) -> str:

@@ -11,7 +11,7 @@ from povista.models import delay as D, metrics as M
 from povista.operators import vendors as V
 from povista.operators.orders import distinct_lines, pending_lines
 from povista.operators.reports import vendors_per_product
-from povista.plans.common import log, output, tables
+from povista.plans.common import log, output, tables, write_and_read
 from povista.sources import storage
 
 RISK_THRESHOLD = 0.30
@@ -24,42 +24,32 @@ def model_folder(spark: SparkSession, source: str, params: DelayParams) -> str:
     return output(spark, source, f"models/delay/{params.tag()}")
 
 
-def train_and_save(spark: SparkSession, source: str, params: DelayParams,
-                   cross_validate: bool) -> str:
+def train_and_save(spark: SparkSession, source: str, params: DelayParams) -> str:
     """Train, evaluate and commit the model with its evaluation tables."""
-    result = D.train(tables(spark, source).order_lines, params, cross_validate)
+    order_lines = tables(spark, source).order_lines
+    result = D.train(order_lines, params)
     log.info("delay training rows per class: %s", result.class_counts)
     path = storage.new_version(model_folder(spark, source, params))
     result.model.save(path)
-    holdout = [m for m in result.metrics if m[0].startswith("holdout")]
-    spark.createDataFrame(holdout, "metric string, value double").write.parquet(f"{path}/metrics")
-    spark.createDataFrame(result.confusion, "actual int, predicted int, count long").write.parquet(
-        f"{path}/confusion")
-    spark.createDataFrame([(r["cls"], r["precision"], r["recall"], r["f1"], r["support"])
-                           for r in result.report],
-                          "class string, precision double, recall double, f1 double, support double"
-                          ).write.parquet(f"{path}/class_report")
-    spark.createDataFrame(result.importances, "feature string, importance double").write.parquet(
-        f"{path}/importances")
-    spark.createDataFrame([(int(k), int(v)) for k, v in result.class_counts.items()],
-                          "label int, rows long").write.parquet(f"{path}/class_counts")
+    evaluation = {
+        "metrics": (result.metrics, "metric string, value double"),
+        "confusion": (result.confusion, "actual int, predicted int, count long"),
+        "class_report": ([(r["cls"], r["precision"], r["recall"], r["f1"], r["support"]) for r in result.report],
+                         "class string, precision double, recall double, f1 double, support double"),
+        "importances": (result.importances, "feature string, importance double"),
+        "class_counts": ([(int(k), int(v)) for k, v in result.class_counts.items()], "label int, rows long"),
+    }
+    for name, (rows, schema) in evaluation.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{path}/{name}")
+    result.loss_curve.write.parquet(f"{path}/loss_curve")
     result.split.write.parquet(f"{path}/split")
-    fingerprint = D.data_fingerprint(tables(spark, source).order_lines)
-    storage.write_text(spark, f"{path}/data.txt", fingerprint)
+    storage.write_text(spark, f"{path}/data.txt", D.data_fingerprint(order_lines))
     storage.mark_committed(spark, path)
-    cv = [m for m in result.metrics if m[0].startswith("cv_")]
-    if cv:
-        storage.write_version(spark.createDataFrame(cv, "metric string, value double"),
-                              cv_folder(spark, source, params, fingerprint))
     return path
 
 
-def cv_folder(spark: SparkSession, source: str, params: DelayParams, fingerprint: str) -> str:
-    return output(spark, source, f"models/delay_cv/{params.tag()}-{fingerprint}")
-
-
 def saved_model_path(spark: SparkSession, source: str, params: DelayParams = DelayParams(),
-                     retrain: bool = False, cross_validate: bool = False, fingerprint: str | None = None) -> str:
+                     retrain: bool = False, fingerprint: str | None = None) -> str:
     """The committed model for these settings, trained if missing.
 
     With ``fingerprint``, a model learned from other rows does not count.
@@ -67,7 +57,16 @@ def saved_model_path(spark: SparkSession, source: str, params: DelayParams = Del
     path = None if retrain else storage.latest_version(spark, model_folder(spark, source, params))
     if path and fingerprint and storage.read_text(spark, f"{path}/data.txt") != fingerprint:
         path = None
-    return path or train_and_save(spark, source, params, cross_validate)
+    return path or train_and_save(spark, source, params)
+
+
+def current_model_path(spark: SparkSession, source: str, params: DelayParams) -> str:
+    """The model of the resolved lines as they are now, trained if missing.
+
+    Training is deterministic for given data and settings, so a committed
+    model is reused while a fingerprint of the rows to learn from is the same.
+    """
+    return saved_model_path(spark, source, params, fingerprint=D.data_fingerprint(tables(spark, source).order_lines))
 
 
 def load_model(spark: SparkSession, source: str, params: DelayParams = DelayParams()) -> DelayModel:
@@ -76,21 +75,15 @@ def load_model(spark: SparkSession, source: str, params: DelayParams = DelayPara
 
 def train_delay_model(spark: SparkSession, source: str, params: DelayParams = DelayParams(),
                       retrain: bool = False) -> DataFrame:
-    """Holdout and cross-validation metrics of the saved classifier.
+    """Holdout and cross-validation metrics of the saved classifier."""
+    path = saved_model_path(spark, source, params, retrain) if retrain else current_model_path(spark, source, params)
+    return spark.read.parquet(f"{path}/metrics")
 
-    Training is deterministic for given data and settings, so committed
-    results are reused while a fingerprint of the rows to learn from is the
-    same, unless ``retrain`` is set. The fold models
-    are fitted together with the holdout model when both are missing.
-    """
-    fingerprint = D.data_fingerprint(tables(spark, source).order_lines)
-    path = saved_model_path(spark, source, params, retrain, cross_validate=True, fingerprint=fingerprint)
-    folder = cv_folder(spark, source, params, fingerprint)
-    cv = storage.latest_version(spark, folder)
-    if cv is None:
-        metrics = D.cross_validate_only(tables(spark, source).order_lines, params)
-        cv = storage.write_version(spark.createDataFrame(metrics, "metric string, value double"), folder)
-    return spark.read.parquet(f"{path}/metrics").unionByName(spark.read.parquet(cv))
+
+def delay_loss_curve(spark: SparkSession, source: str, params: DelayParams = DelayParams()) -> DataFrame:
+    """The holdout log loss after each tree of the saved classifier, to see how many are worth growing."""
+    curve = spark.read.parquet(f"{current_model_path(spark, source, params)}/loss_curve")
+    return curve.select("trees", F.col("log_loss").alias("holdout_log_loss"))
 
 
 def delay_feature_table(spark: SparkSession, source: str) -> DataFrame:
@@ -109,12 +102,10 @@ def delay_feature_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def score_pending(spark: SparkSession, source: str, model: DelayModel | None = None) -> DataFrame:
-    """Every pending line with its probability and risk band."""
+    """Every pending line with its probability and risk band, scored once and written."""
     model = model or load_model(spark, source)
-    order_lines = tables(spark, source).order_lines
-    pending = pending_lines(order_lines)
-    scored = model.score(pending)
-    return scored.withColumn("risk_level", risk_level("delay_probability"))
+    scored = model.score(pending_lines(tables(spark, source).order_lines))
+    return write_and_read(scored.withColumn("risk_level", risk_level("delay_probability")), output(spark, source, "delay_scores"))
 
 
 def worklist(scored: DataFrame, threshold: float = RISK_THRESHOLD,
@@ -189,8 +180,7 @@ def delay_model_report(spark: SparkSession, source: str, params: DelayParams = D
 
 def delay_feature_importance(spark: SparkSession, source: str, params: DelayParams = DelayParams()) -> DataFrame:
     """The 15 most important features of the model of the current resolved lines."""
-    fingerprint = D.data_fingerprint(tables(spark, source).order_lines)
-    return spark.read.parquet(f"{saved_model_path(spark, source, params, fingerprint=fingerprint)}/importances")
+    return spark.read.parquet(f"{current_model_path(spark, source, params)}/importances")
 
 
 def delay_threshold_choice(spark: SparkSession, source: str, params: DelayParams = DelayParams()) -> DataFrame:

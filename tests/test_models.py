@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from povista.models import delay as D
+from povista.models import boosting, delay as D
 from povista.models import ghost as G
+from povista.models.codes import CodeTable
 from povista.models.forest import IsolationForest, average_path
-from povista.models.metrics import classification_report, roc_auc
+from povista.models.metrics import classification_report, log_loss, roc_auc
 from povista.sources.tables import read_table
 
 
@@ -38,6 +39,50 @@ def test_forest_ranks_planted_outliers_lowest(spark):
     assert again.nodes.equals(forest.nodes)
 
 
+def planted(spark, n=3000):
+    """Made-up rows whose label follows a and b."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(n, 3))
+    y = rng.random(n) < 1 / (1 + np.exp(-2 * np.where(x[:, 0] > 0.3, x[:, 1], -1)))
+    return spark.createDataFrame([(i, int(b), *map(float, r)) for i, (b, r) in enumerate(zip(y, x))], "k long, y int, a double, b double, c double")
+
+
+def test_trees_depend_on_neither_partitions_nor_neighbouring_models(spark, monkeypatch):
+    df = planted(spark)
+    p = boosting.BoostParams(trees=6, depth=3)
+    fit = lambda rows, learns: boosting.fit(rows, ["a", "b", "c"], "y", "k", learns, df, p)
+    one, half = fit(df, [F.lit(True), F.col("k") % 2 == 0])
+    monkeypatch.setattr(boosting, "SMALL_PARTITION", 500)
+    alone, = fit(df.repartition(3), [F.col("k") % 2 == 0])
+    spread, = fit(df.orderBy("c"), [F.lit(True)])
+    for x, y in ((one, spread), (half, alone)):
+        assert all(np.array_equal(getattr(x, part), getattr(y, part)) for part in ("feature", "cut", "value", "rows"))
+    assert (one.rows.sum(1) == 3000).all() and (half.rows.sum(1) == 1500).all()
+    assert one.importances()[-1][0] == "c" and roc_auc(df.withColumn("p", one.probability()), "y", "p") > 0.8
+
+
+def test_first_split_is_the_best_of_all(spark):
+    df = planted(spark, 400)
+    p = boosting.BoostParams(trees=1, depth=1, row_sampling=1.0, feature_sampling=1.0, l2=0.5)
+    tree, = boosting.fit(df, ["a", "b", "c"], "y", "k", [F.lit(True)], df, p)
+    rows = np.array(df.select("y", "a", "b", "c").collect(), float)
+    slope, curve = 0.5 - rows[:, 0], np.full(len(rows), 0.25)
+    worth = lambda part: slope[part].sum() ** 2 / (curve[part].sum() + 0.5)
+    gains = {(f, b): worth(rows[:, f + 1] <= cut) + worth(rows[:, f + 1] > cut)
+             for f in range(3) for b, cut in enumerate(tree.borders[f])}
+    f, b = max(gains, key=gains.get)
+    assert (tree.feature[0, 0], tree.cut[0, 0]) == (f, b)
+    left = rows[:, f + 1] <= tree.borders[f][b]
+    assert tree.value[0, 0] == pytest.approx(-0.05 * slope[left].sum() / (curve[left].sum() + 0.5))
+
+
+def test_codes_follow_binary_order(spark):
+    df = spark.createDataFrame([("b", "x"), ("a", "x"), ("é", None), ("B", "y"), ("a", "")], "u string, v string")
+    codes = CodeTable.fit(df, ("u", "v"))
+    more = spark.createDataFrame([("a", "y"), ("é", "z"), ("zz", "")], "u string, v string")
+    assert {r.u: (r.u_code, r.v_code) for r in codes.encode(more).collect()} == {"a": (1, 2), "é": (3, 3), "zz": (4, 0)}
+
+
 @pytest.fixture(scope="module")
 def delay_model(spark, sf001):
     lines = read_table(spark, sf001, "order_lines")
@@ -48,6 +93,10 @@ def test_delay_probabilities_are_valid_and_batch_independent(spark, delay_model,
     result, lines = delay_model
     model = result.model
     metrics = dict(result.metrics)
+    curve = [r.log_loss for r in result.loss_curve.orderBy("trees").collect()]
+    assert len(curve) == 8 and curve[-1] == metrics["holdout_log_loss"] < curve[0]
+    held = model.score(lines).join(result.split.where("is_test"), "line_id")
+    assert log_loss(held.dropDuplicates(["line_id"]), "label", "delay_probability") == pytest.approx(curve[-1], rel=1e-8)
     assert 0 <= metrics["holdout_auc"] <= 1 and 0 <= metrics["holdout_accuracy"] <= 1
     full = {r["line_id"]: r["delay_probability"] for r in model.score(lines.drop("loaded_at")).collect()}
     assert all(0 <= p <= 1 for p in full.values())
