@@ -1,4 +1,4 @@
-"""Raw order CSV files, landed one text line per row, into canonical rows.
+"""Raw order CSV files, on disk or landed one text line per row, into canonical rows.
 
 Headers differ by file in spelling, case, spacing and order. A header name
 is normalised (trimmed; every character outside A-Z, a-z, 0-9 and _ becomes
@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from povista.functions import cleaning as C
 from povista.operators.joins import sized_broadcast
+from povista.sources import storage
 
 # Canonical output columns: (output name, type, accepted header names in
 # order of preference).
@@ -65,8 +66,11 @@ def _unquote_sql() -> str:
 
 def file_headers(feed: DataFrame) -> DataFrame:
     """Per file: normalised header names, in the file's column order."""
-    heads = feed.where(F.col("line_no") == 1).select(
-        "file_name", F.expr(_unquote_sql()).alias("names"))
+    return named_headers(feed.where(F.col("line_no") == 1))
+
+
+def named_headers(first_lines: DataFrame) -> DataFrame:
+    heads = first_lines.select("file_name", F.expr(_unquote_sql()).alias("names"))
     return heads.select("file_name", F.transform("names", lambda n: normalise_name(n)).alias("names"))
 
 
@@ -108,22 +112,25 @@ class ParsedFeed(NamedTuple):
 
 
 def parse_feed(feed: DataFrame, check_collisions: bool = True, cache: bool = False) -> ParsedFeed:
-    """Split raw feed lines into canonical rows and quarantined lines.
+    """Split raw feed lines (file name, line number, text) into canonical rows and quarantined lines."""
+    return parse_lines(feed.where(F.col("line_no") > 1), file_headers(feed), ["file_name", "line_no"], check_collisions, cache)
+
 
-    Copies of a line (same file and line number) count once. The per-file
-    header positions (one short row per file) are joined to data lines after
+def parse_lines(lines: DataFrame, headers: DataFrame, keys: list[str], check_collisions: bool = True,
+                cache: bool = False) -> ParsedFeed:
+    """Parse data lines (``file_name``, ``line_text``) by the header of their file; ``keys`` stay beside the values.
+
+    The per-file header positions (one short row per file) are joined to data lines after
     a size check. Each stage below is its own projection, so the field
     split runs once per line and each raw value is parsed once. With
     ``cache`` the split lines (returned as ``lines``) are persisted, so
     writing both outputs parses the feed once; unpersist them afterwards.
     """
-    feed = feed.dropDuplicates(["file_name", "line_no"])
-    headers = file_headers(feed)
     if check_collisions:
         clash = header_collisions(headers).limit(1).collect()
         if clash:
             raise HeaderCollision(f"{clash[0]['file_name']}: two headers normalise to '{clash[0]['n']}'")
-    data = feed.where(F.col("line_no") > 1).withColumn("fields", F.expr(_unquote_sql()))
+    data = lines.withColumn("fields", F.expr(_unquote_sql()))
     data = data.join(sized_broadcast(header_positions(headers)), "file_name", "left")
     empty = F.trim("line_text") == ""
     wrong = F.col("_fields_expected").isNull() | (F.size("fields") != F.col("_fields_expected"))
@@ -131,57 +138,37 @@ def parse_feed(feed: DataFrame, check_collisions: bool = True, cache: bool = Fal
     if cache:
         data = data.persist()
     quarantine = data.where(F.col("_bad").isNotNull()).select(
-        "file_name", "line_no", F.col("_bad").alias("reason"), "line_text")
+        *keys, F.col("_bad").alias("reason"), "line_text")
     good = data.where(F.col("_bad").isNull())
     names = [out for out, _, _ in FEED_COLUMNS]
-    raw = good.select("file_name", "line_no", *[
+    raw = good.select(*keys, *[
         F.trim(F.when(F.col(f"_pos_{o}").isNotNull(), F.element_at("fields", F.col(f"_pos_{o}")))).alias(o)
         for o in names])
-    values = raw.select("file_name", "line_no", *[
+    values = raw.select(*keys, *[
         F.when(~F.col(o).isin(*MISSING_VALUES), F.col(o)).alias(o) for o in names])
-    rows = values.select("file_name", "line_no", *[
+    rows = values.select(*keys, *[
         _typed(F.col(o), typ).cast(typ).alias(o) for o, typ, _ in FEED_COLUMNS])
     return ParsedFeed(rows, quarantine, data)
 
 
-def canonical_rows(df: DataFrame, names: list[str]) -> DataFrame:
-    """Typed canonical columns from string columns named as in a header."""
-    lowered = [n.lower() for n in names]
-    cols = []
-    for out, typ, accepted in FEED_COLUMNS:
-        source = next((names[lowered.index(a.lower())] for a in accepted if a.lower() in lowered), None)
-        if source is None:
-            cols.append(F.lit(None).cast(typ).alias(out))
-            continue
-        raw = F.trim(F.col(f"`{source}`"))
-        value = F.when(~raw.isin(*MISSING_VALUES), raw)
-        cols.append(_typed(value, typ).cast(typ).alias(out))
-    return df.select(*cols)
-
-
-def normalised_header(names: list[str]) -> list[str]:
-    """Header names normalised as the feed rules state; fails on collisions."""
-    import re
-    out = []
-    for n in names:
-        m = re.sub(r"[^A-Za-z0-9_]", "_", n.strip())
-        out.append(re.sub(r"_+", "_", m).strip("_"))
-    seen = {}
-    for raw, n in zip(names, out):
-        if n.lower() in seen:
-            raise HeaderCollision(f"headers '{seen[n.lower()]}' and '{raw}' both normalise to '{n}'")
-        seen[n.lower()] = raw
-    return out
-
-
-def read_order_csv(spark, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read order CSV files that share one header into canonical typed rows.
-
-    Every column is read as text (no inference), the header is normalised
-    and matched to the canonical names, and values are parsed with the feed
-    rules. Spark's CSV reader names this encoding ISO-8859-1, not latin-1.
+def read_order_files(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1") -> ParsedFeed:
+    """Read all order CSV files below ``folder``, each by its own header, one record per line.
+
+    ``file_name`` is the path below the folder. Lines are read as bytes and
+    decoded, and large files are split between tasks: the header is the first
+    line of the task that holds the start of the file.
     """
-    raw = (spark.read.option("header", "true").option("encoding", encoding).option("quote", '"')
-           .option("escape", '"').option("multiLine", "true").option("inferSchema", "false").csv(path))
-    names = normalised_header(raw.columns)
-    return canonical_rows(raw.toDF(*names), names)
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    if not lines.inputFiles():
+        raise FileNotFoundError(f"no order files in {folder}")
+    fs, path = storage.filesystem(spark, folder)
+    root = fs.makeQualified(path).toUri().getRawPath().rstrip("/") + "/"
+    below = F.substring_index(F.col("_metadata.file_path"), root, -1)
+    # Numbered in reading order: both uses below read the same splits, so a line has the same number in both.
+    lines = lines.select(F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+                         F.decode(F.col("value").cast("binary"), encoding).alias("line_text"),
+                         (F.col("_metadata.file_block_start") == 0).alias("at_start"), F.monotonically_increasing_id().alias("place"))
+    first = lines.where("at_start").groupBy("file_name").agg(F.min(F.struct("place", "line_text")).alias("head"))
+    first = storage.kept(first.select("file_name", F.col("head.line_text").alias("line_text"), F.col("head.place").alias("head_place")))
+    data = lines.join(sized_broadcast(first.select("file_name", "head_place")), "file_name").where("place <> head_place")
+    return parse_lines(data, named_headers(first), ["file_name"])

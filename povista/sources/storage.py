@@ -41,6 +41,12 @@ def workspace(spark: SparkSession) -> str:
     return path
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, for several passes to read."""
+    workspace(df.sparkSession)
+    return df.checkpoint()
+
+
 def data_root(spark: SparkSession, source: str) -> str:
     """Output folder for jobs over the data folder ``source``."""
     # A path with a scheme names the same folder from every working directory.

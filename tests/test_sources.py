@@ -6,7 +6,10 @@ import tempfile
 import pytest
 
 from povista.sources.csv_export import read_csv, write_csv
-from povista.sources.feed import HeaderCollision, parse_feed
+from povista.plans import orders
+from povista.plans.common import output
+from povista.sources import storage
+from povista.sources.feed import HeaderCollision, parse_feed, read_order_files
 from povista.sources.tables import ORDER_FEED_SCHEMA
 
 
@@ -51,12 +54,39 @@ def test_csv_round_trip_keeps_odd_text(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
-def test_order_csv_files_read_with_latin1_and_aliases(spark, tmp_path):
-    # Made-up order file in Latin-1 with alternative header spellings.
-    text = ('Order Id,Order Date,Shipment mode,Product Category Name,Product Name,Order Item Total\n'
-            '5,1/2/2024 7:30,Same Day,Tools,Caf\xe9 Mug,NA\n')
-    (tmp_path / "orders.csv").write_bytes(text.encode("latin-1"))
-    from povista.sources.feed import read_order_csv
-    r = read_order_csv(spark, str(tmp_path / "orders.csv")).first()
-    assert r["order_id"] == 5 and r["product_name"] == "Café Mug" and r["sales"] is None
-    assert r["shipping_mode"] == "Same Day" and r["order_date"] == dt.datetime(2024, 1, 2, 7, 30)
+def test_order_files_are_read_by_their_own_headers(spark, tmp_path):
+    # Made-up order files in Latin-1 whose headers differ; one repeats its header as a data line.
+    first = ('Order Id,Order Date,Shipment mode,Product Name,Order Item Total,Days for shipping (real),days for shipment scheduled\n'
+             '5,1/2/2024 7:30,Same Day,Caf\xe9 \xb5-Mug,NA,5,3\r\n'
+             '\n6,1/2/2024\n'
+             'Order Id,Order Date,Shipment mode,Product Name,Order Item Total,Days for shipping (real),days for shipment scheduled\n'
+             '5,1/2/2024 7:30,Same Day,Caf\xe9 \xb5-Mug,NA,5,3\n')
+    (tmp_path / "in" / "a b").mkdir(parents=True)
+    (tmp_path / "in" / "a b" / "1+%.csv").write_bytes(first.encode("latin-1"))
+    (tmp_path / "in" / "2.csv").write_text('ORDER STATUS,"Order_Id",order_date\n pending ,7,1/9/2024\nclosed,8,TBD')
+    got = orders.ingest_order_csv_files(spark, str(tmp_path / "in"))
+    shown = ("source_file", "order_id", "order_status", "product_name", "shipping_delay_days", "days_since_order")
+    mug = ("a b/1+%.csv", 5, None, "Café µ-Mug", 2, 6)
+    assert sorted(map(tuple, got.select(*shown).collect()), key=str) == sorted([
+        mug, mug, ("a b/1+%.csv", None, None, "Product Name", None, 0),
+        ("2.csv", 7, "PENDING", None, None, 0), ("2.csv", 8, "CLOSED", None, None, 0)], key=str)
+    bad = spark.read.parquet(storage.latest_version(spark, output(spark, str(tmp_path / "in"), "orders_from_files_quarantine")))
+    assert sorted(r.reason for r in bad.collect()) == ["empty_line", "wrong_field_count"]
+
+
+def test_large_order_files_are_split_between_tasks(spark, tmp_path):
+    # Made-up lines, in a file larger than one split.
+    (tmp_path / "big.csv").write_text("Order Id,Sales\n" + "".join(f"{i},{i}.5\n" for i in range(30_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = read_order_files(spark, str(tmp_path)).rows
+        assert rows.rdd.getNumPartitions() > 1
+        assert rows.selectExpr("count(*)", "sum(order_id)", "sum(sales)").first() == (30_000, 449_985_000, 450_000_000.0)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_folder_without_order_files_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_order_files(spark, str(tmp_path))
