@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from povista.llm import langid, mixing, neardup, secretscan, tiling, tokenfile, topk, toxicity, urlrules, warc
+from povista.llm import langid, linerules, mixing, neardup, secretscan, tiling, tokenfile, topk, toxicity, urlrules, warc, whitening
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -82,3 +82,20 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     labels = _table(spark, source, "labels").where(~kept_out).select("doc_id", F.col("toxic").alias("label"))
     found = toxicity.score(_table(spark, source, "documents"), labels)
     return found.select("doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Whether the quality rules keep each document, with the counts behind them."""
+    found = linerules.clean(_table(spark, source, "documents"), keep=["doc_id"], cleaned=None)
+    return found.select("doc_id", *linerules.COUNTS, "base_failed", "kept")
+
+
+def whitened_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The 32 main components of every vector, rounded to 64ths and standardised; one row per component."""
+    vectors = _table(spark, source, "embeddings")
+    value = lambda c: F.floor(c.cast("double") * 64) + 1_000_000
+    finite = ~F.exists("vector", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    whole = vectors.select("vec_id", F.col("embedding").alias("vector")).where(F.col("vector").isNotNull() & finite)
+    found = whitening.whiten(whole.select("vec_id", F.transform("vector", value).alias("vector")), "vec_id", "vector")
+    return found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
