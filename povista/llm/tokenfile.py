@@ -31,11 +31,11 @@ from povista.llm.tables import one_task_each, shared_folder, written
 from povista.llm.wavelet import WaveletMatrix
 from povista.llm.words import text_slices
 
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 #: Distinct parts of words whose ids a worker remembers, about 200 bytes each; a full memory starts over.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Text encoded at a time; a longer text is encoded alone.
-ENCODED_BYTES = 12 << 20
+ENCODED_BYTES = 6 << 20
 
 
 #: Words of ASCII marks and Latin-1 letters, and their parts in lower case: letters, digits one by one, runs of marks.
@@ -164,6 +164,8 @@ def _write(folder: str, tokenizer: str, end_id: int, shard_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = encoder(tokenizer).encode, TaskContext.get().partitionId()
         ids, parts, lengths, held, number = [], [], [], 0, 0
+        # What earlier tasks of this worker have left unused.
+        pa.default_memory_pool().release_unused()
 
         def shard() -> pa.RecordBatch:
             nonlocal ids, parts, lengths, held, number

@@ -47,7 +47,8 @@ def test_bad_lines_go_and_hollow_documents_with_them(spark):
     more = "Nobody on the pier had expected the ferry before noon, so the crates were still wet."
     last = ("Salt, rope and letters came off first, then two goats and a piano in a crate.\n"
             "The harbour master counted everything twice because his ledger had gone missing in spring.\n"
-            "By evening only gulls were left, arguing over a torn bag of oats near the crane.")
+            "By evening only gulls were left, arguing over a torn bag of oats near the crane.\n"
+            "Someone had chalked tomorrow's sailing times on the wall, though half of them were already wrong.")
     page = f"Home | News | Sport | Weather\n{prose}\nAll rights reserved.\n{more}\n{prose}\nBUY NOW LIMITED OFFER TODAY\n{last}"
     menu = f"{prose}\n" + "\n".join(f"Home{i} | News{i} | Sport{i} | Weather{i} | Mail{i}" for i in range(9))
     df = spark.createDataFrame([(1, page), (2, menu), (3, f"{prose} {more}")], "doc_id long, text string")
