@@ -27,7 +27,7 @@ from povista.llm.words import span_hashes, text_slices, word_spans
 UNKNOWN = "und"
 REACH = 16
 #: Text labelled at a time, each distinct word of it once; a longer text is labelled alone.
-POOLED_BYTES = 8 << 20
+POOLED_BYTES = 4 << 20
 
 
 @dataclass

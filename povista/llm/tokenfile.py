@@ -33,7 +33,7 @@ from povista.llm.words import text_slices
 
 SHARD_TOKENS = 1 << 21
 #: Distinct parts of words whose ids a worker remembers, about 200 bytes each; a full memory starts over.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 #: Text encoded at a time; a longer text is encoded alone.
 ENCODED_BYTES = 6 << 20
 
