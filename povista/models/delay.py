@@ -87,6 +87,10 @@ class DelayModel:
     def __init__(self, codes: CodeTable, trees: BoostedTrees, as_of: dt.datetime | None, params: DelayParams):
         self.codes, self.trees, self.as_of, self.params = codes, trees, as_of, params
 
+    def dated(self, as_of: dt.datetime | None) -> "DelayModel":
+        """The same model with order age counted to another date."""
+        return DelayModel(self.codes, self.trees, as_of, self.params)
+
     def features(self, lines: DataFrame) -> DataFrame:
         return feature_table(base_columns(lines, self.as_of), self.codes)
 

@@ -187,26 +187,43 @@ def order_totals(order_lines: DataFrame) -> DataFrame:
         F.count_distinct("product_name").alias("products"))
 
 
+def lowest_lines(order_lines: DataFrame, key: F.Column, n: int) -> DataFrame:
+    """One row for each of the ``n`` lines with the lowest ``key`` (ties by line id).
+
+    A bound is sought first, among the lowest keys of all deliveries, so that
+    only about ``n`` rows are deduplicated instead of the table. Deliveries of
+    a line share its key.
+    """
+    keyed = order_lines.withColumn("_key", key)
+    looked_at = 2 * n
+    while n > 0:
+        low = keyed.select("_key", "line_id").orderBy("_key", "line_id").limit(looked_at)
+        found = low.distinct().orderBy("_key", "line_id").limit(n).agg(F.count("*"), F.max("_key")).first()
+        if found[0] == n:
+            keyed = keyed.where(F.col("_key") <= found[1])
+            break
+        if low.count() < looked_at:
+            break
+        looked_at *= 4
+    return distinct_lines(keyed).orderBy("_key", "line_id").limit(n).drop("_key")
+
+
 def order_preview(order_lines: DataFrame, n: int = 2000) -> DataFrame:
     """The ``n`` lines with the smallest line_id, cleaned for display."""
-    lines = distinct_lines(order_lines)
-    return (lines.select(
+    lines = lowest_lines(order_lines, F.col("line_id"), n)
+    return lines.select(
         "line_id", "order_id", C.clean_status("order_status").alias("order_status"),
         C.order_date_value(lines).alias("order_date"), "product_name",
-        C.nan_to_null("sales").alias("sales"))
-        .orderBy("line_id").limit(n))
+        C.nan_to_null("sales").alias("sales")).orderBy("line_id")
 
 
 def sample_lines(order_lines: DataFrame, n: int = 3000, seed: int = 42) -> DataFrame:
     """Exactly min(n, lines) distinct lines, uniformly without replacement.
 
     Each line gets a hash of (seed, line_id) as its sort key and the n
-    smallest keys win: the choice depends only on line_id and seed. Every
-    task keeps only its own n best rows before the final merge.
+    smallest keys win: the choice depends only on line_id and seed.
     """
-    lines = distinct_lines(order_lines)
-    return (lines.withColumn("_key", uniform(F.lit(seed), "line_id"))
-            .orderBy("_key", "line_id").limit(n).drop("_key"))
+    return lowest_lines(order_lines, uniform(F.lit(seed), "line_id"), n)
 
 
 def sample_orders(order_lines: DataFrame, n: int = 3000, seed: int = 42) -> DataFrame:

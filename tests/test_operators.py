@@ -227,3 +227,21 @@ def test_salted_join_matches_broadcast_join(spark, sf001):
     salted = V.attach_vendors(pending, ranked, cols, max_broadcast_rows=0, salts=8)
     assert sorted(map(repr, broadcast.collect())) == sorted(map(repr, salted.select(*broadcast.columns).collect()))
     assert V.hot_keys(pending, "product_name", 0.05).count() >= 1
+
+
+def test_lowest_lines_equal_a_full_sort(spark):
+    # Made-up lines, some delivered many times.
+    rows = [(i % 50, 1, "CLOSED", None, None, None, None, None, None, f"p{i % 50}", *[None] * 12, T0 + dt.timedelta(days=i)) for i in range(900)]
+    df = spark.createDataFrame(rows + [(99, *rows[0][1:])] * 200, ORDER_LINES_SCHEMA)
+    for n in (0, 1, 7, 50, 51, 1000):
+        assert [r.line_id for r in O.order_preview(df, n).collect()] == [*range(50), 99][:n]
+    drawn = sorted((r.u, r.line_id) for r in df.select(uniform(F.lit(3), "line_id").alias("u"), "line_id").distinct().collect())
+    assert {r.line_id for r in O.sample_lines(df, 20, 3).collect()} == {line for _, line in drawn[:20]}
+
+
+def test_a_line_first_delivered_closed_is_not_pending(spark):
+    # Made-up lines: 1 is delivered closed, then pending; 2 the other way round.
+    row = lambda line, status, day: (line, 1, status, *[None] * 19, T0 + dt.timedelta(days=day))
+    df = spark.createDataFrame([row(1, "CLOSED", 0), row(1, "PENDING", 1), row(2, " pending", 0), row(2, "CLOSED", 1), row(2, " pending", 0)], ORDER_LINES_SCHEMA)
+    pending = O.pending_lines(df)
+    assert [r.line_id for r in pending.collect()] == [2]
