@@ -194,6 +194,29 @@ def train(order_lines: DataFrame, params: DelayParams = DelayParams()) -> Traini
                           class_counts, rows.select("line_id", "is_test"), curve)
 
 
+def backtest(order_lines: DataFrame, cutoff: dt.datetime, params: BoostParams) -> DataFrame:
+    """How a model fitted at ``cutoff`` would have judged the orders placed since, per month.
+
+    It learns from lines delivered before then. Order age is left out, as it
+    is 0 when an order is placed.
+    """
+    features = tuple(c for c in FEATURE_COLUMNS if c != "days_since_order")
+    lines, at = distinct_lines(order_lines), C.ntz_literal(cutoff)
+    ordered, days = C.order_date_value(lines), C.real_days_value(lines)
+    base = storage.kept(labelled(base_columns(lines, None).join(
+        lines.select("line_id", ordered.alias("ordered"), F.timestamp_add("DAY", days, ordered).alias("delivered")), "line_id")))
+    known = base.where(F.col("delivered") < at)
+    codes = CodeTable.fit(known, CATEGORICAL_FEATURES)
+    model, = fit_trees(ranked_by_class(codes.encode(known), params.seed), [F.lit(True)], params, features)
+    later = base.where(F.col("ordered") >= at).withColumn("month", F.trunc("ordered", "month"))
+    scored = storage.kept(codes.encode(later).withColumn("p", model.probability()).select("month", "label", "p"))
+    months = scored.groupBy("month").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("label") == 1).alias("late_lines"), F.avg("p").alias("mean_probability"),
+        F.avg(M.log_loss_term("label", "p")).alias("log_loss"))
+    return months.join(M.roc_auc_by(scored, "month", "label", "p"), "month").select(
+        "month", "lines", "late_lines", "mean_probability", "auc", "log_loss")
+
+
 def evaluate(scored: DataFrame, threshold: float = 0.5) -> dict[str, float]:
     """AUC, log loss, accuracy and row count of labelled, scored lines."""
     scored = scored.withColumn("pred", (F.col("delay_probability") >= threshold).cast("int"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from povista.functions import cleaning as C
 from povista.functions.formatting import risk_level
 from povista.models.delay import DelayModel, DelayParams, feature_table, base_columns, latest_date
 from povista.models import delay as D, metrics as M
+from povista.models.reasons import contributions
 from povista.operators import vendors as V
 from povista.operators.orders import distinct_lines, pending_lines
 from povista.operators.reports import vendors_per_product
@@ -129,6 +132,19 @@ def score_high_risk_orders(spark: SparkSession, source: str,
         "line_id", "product_name", "status", "delay_probability", "risk_level", "is_fallback")
 
 
+def delay_risk_reasons(spark: SparkSession, source: str, threshold: float = RISK_THRESHOLD,
+                       params: DelayParams = DelayParams()) -> DataFrame:
+    """How much each feature raises or lowers the predicted delay of every line on the risk worklist."""
+    model = load_model(spark, source, params)
+    return contributions(model.trees, worklist(score_pending(spark, source, model), threshold), "line_id")
+
+
+def delay_backtest(spark: SparkSession, source: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1),
+                   params: DelayParams = DelayParams()) -> DataFrame:
+    """The model's quality month by month, had it been trained at ``cutoff``."""
+    return D.backtest(tables(spark, source).order_lines, cutoff, params)
+
+
 def resource_at_risk_orders(spark: SparkSession, source: str,
                             threshold: float = RISK_THRESHOLD, top_n: int = 3) -> DataFrame:
     """Each at-risk line joined to the best alternative vendors of its product."""

@@ -1,5 +1,8 @@
 """Model invariants: probabilities, reloads, batch independence, outliers."""
 
+import datetime as dt
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from povista.models import ghost as G
 from povista.models.codes import CodeTable
 from povista.models.forest import IsolationForest, average_path
 from povista.models.metrics import classification_report, log_loss, roc_auc
+from povista.models.reasons import contributions
 from povista.sources.tables import read_table
 
 
@@ -76,6 +80,52 @@ def test_first_split_is_the_best_of_all(spark):
     assert tree.value[0, 0] == pytest.approx(-0.05 * slope[left].sum() / (curve[left].sum() + 0.5))
 
 
+def test_contributions_equal_shapley_values_worked_out_by_definition(spark):
+    df = planted(spark, 800)
+    model, = boosting.fit(df, ["a", "b", "c"], "y", "k", [F.lit(True)], df, boosting.BoostParams(trees=5, depth=4, learning_rate=0.3))
+
+    def expected(bins, known, tree, node=0, level=0):
+        """Mean value below a node when only the features in ``known`` are."""
+        size = 1 << (model.depth - level)
+        if level == model.depth:
+            return model.value[tree, node]
+        at = node + (1 << level) - 1
+        f = model.feature[tree, at]
+        if f in known:
+            return expected(bins, known, tree, 2 * node + int(bins[f] > model.cut[tree, at]), level + 1)
+        rows = model.rows[tree, node * size:(node + 1) * size].reshape(2, -1).sum(1)
+        share = rows / rows.sum() if rows.sum() else (1, 0)
+        return sum(s * expected(bins, known, tree, 2 * node + side, level + 1) for side, s in enumerate(share))
+
+    got = {}
+    for r in contributions(model, df.where("k < 12"), "k").collect():
+        got.setdefault(r.k, {})[r.feature] = r.contribution
+        base = r.base_log_odds
+    weights = {0: 1 / 3, 1: 1 / 6, 2: 1 / 3}
+    for row in df.where("k < 12").withColumn("p", model.probability()).collect():
+        bins = model.binned([[row.a], [row.b], [row.c]])[:, 0]
+        worth = {s: sum(expected(bins, s, t) for t in range(5)) for n in range(4) for s in combinations(range(3), n)}
+        for i, name in enumerate("abc"):
+            without = [s for s in worth if i not in s]
+            value = sum(weights[len(s)] * (worth[tuple(sorted((*s, i)))] - worth[s]) for s in without)
+            assert got[row.k][name] == pytest.approx(value, abs=1e-9)
+        assert base + sum(got[row.k].values()) == pytest.approx(np.log(row.p / (1 - row.p)), abs=1e-9)
+
+
+def test_backtest_judges_only_orders_placed_since(spark, sf001):
+    lines = read_table(spark, sf001, "order_lines")
+    run = lambda df: {r.month: r for r in D.backtest(df, dt.datetime(2024, 7, 1), boosting.BoostParams(trees=40)).collect()}
+    months = run(lines)
+    assert min(months) == dt.date(2024, 7, 1) and all(r.auc > 0.55 for r in months.values() if r.lines >= 400)
+    assert all(r.late_lines <= r.lines and 0 < r.mean_probability < 1 and r.log_loss > 0 for r in months.values())
+    # Other labels among the lines judged change their scores' quality, not the scores.
+    flipped = run(lines.withColumn("late_delivery_risk", F.when(F.to_date(D.C.parse_order_date("order_date")) >= "2024-07-01", 1 - F.col("late_delivery_risk"))
+                                   .otherwise(F.col("late_delivery_risk"))))
+    for month, r in months.items():
+        assert flipped[month].mean_probability == pytest.approx(r.mean_probability, rel=1e-12)
+        assert r.auc is None or flipped[month].auc == pytest.approx(1 - r.auc)
+
+
 def test_codes_follow_binary_order(spark):
     df = spark.createDataFrame([("b", "x"), ("a", "x"), ("é", None), ("B", "y"), ("a", "")], "u string, v string")
     codes = CodeTable.fit(df, ("u", "v"))
