@@ -14,7 +14,7 @@ from povista.functions import cleaning as C
 from povista.functions.draws import draw_index, uniform
 from povista.functions.formatting import score_tier
 from povista.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, sized_broadcast
-from povista.operators.orders import pending_lines, draw_places
+from povista.operators.orders import distinct_lines, draw_places, pending_lines
 from povista.sources.storage import workspace
 
 # Weights of the vendor score: lead time counts 70%, price 30%.
@@ -77,7 +77,10 @@ def score_vendors(in_force: DataFrame) -> DataFrame:
 
 def rank_vendors(in_force: DataFrame, top_n: int | None = 3) -> DataFrame:
     """Number vendors per product by score desc, lead time asc, name asc."""
-    scored = score_vendors(in_force)
+    return number_vendors(score_vendors(in_force), top_n)
+
+
+def number_vendors(scored: DataFrame, top_n: int | None) -> DataFrame:
     w = Window.partitionBy("product_name").orderBy(
         F.col("vendor_score").desc(), F.col("lead_time_days").asc(), F.col("vendor_name").asc())
     ranked = scored.withColumn("vendor_rank", F.row_number().over(w))
@@ -163,12 +166,41 @@ def covered_products(vendor_offers: DataFrame) -> DataFrame:
 
 def vendor_coverage_gaps(order_lines: DataFrame, vendor_offers: DataFrame) -> DataFrame:
     """Products with pending lines and no usable quote, with the value waiting."""
-    pending = (pending_lines(order_lines.where(F.col("product_name").isNotNull()))
+    pending = (pending_lines(order_lines).where(F.col("product_name").isNotNull())
                .groupBy("product_name").agg(F.count("*").alias("pending_lines"),
                                             F.sum(C.nan_to_null("sales")).alias("pending_value")))
     return pending.join(covered_products(vendor_offers), "product_name", "left_anti")
 
 
+def close_vendor_gaps(order_lines: DataFrame, vendor_offers: DataFrame, vendor_pool: DataFrame, top_n: int = 3) -> DataFrame:
+    """Vendors to ask for products with pending lines but no usable quote.
+
+    They come from another spelling of the product, else from the products of
+    its category, by their mean score there; a product with neither keeps one
+    row without a vendor.
+    """
+    workspace(order_lines.sparkSession)
+    gaps = vendor_coverage_gaps(order_lines, vendor_offers).select("product_name", C.vendor_key("product_name").alias("spelling")).checkpoint()
+    scored = score_vendors(quotes_in_force(vendor_offers, vendor_pool)).checkpoint()
+    spellings = scored.groupBy(C.vendor_key("product_name").alias("spelling")).agg(F.min("product_name").alias("matched_product"))
+    named = gaps.join(spellings, "spelling")
+    ranked = number_vendors(scored, top_n).select(F.col("product_name").alias("matched_product"), "vendor_rank", "vendor_name", "vendor_score")
+    shown = ["product_name", "match", "matched_product", "vendor_rank", "vendor_name", "vendor_score"]
+    by_spelling = named.join(ranked, "matched_product").withColumn("match", F.lit("spelling")).select(shown)
+
+    # The category of a product is that of its first line which names one.
+    others = gaps.join(named.select("product_name"), "product_name", "left_anti")
+    lines = distinct_lines(order_lines).where("category_name IS NOT NULL").join(others.select("product_name"), "product_name", "left_semi")
+    category = lines.groupBy("product_name").agg(F.min(F.struct("line_id", "category_name")).alias("first"))
+    means = scored.where("category IS NOT NULL").groupBy("category", "vendor_name").agg(F.avg("vendor_score").alias("vendor_score"))
+    place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("vendor_score"), "vendor_name"))
+    best = means.withColumn("vendor_rank", place).where(F.col("vendor_rank") <= top_n)
+    by_category = (others.join(category.select("product_name", F.col("first.category_name").alias("category")), "product_name", "left")
+                   .join(best, "category", "left")
+                   .withColumns({"match": F.when(F.col("vendor_rank").isNotNull(), "category"), "matched_product": F.lit(None).cast("string")}))
+    return by_spelling.unionByName(by_category.select(shown))
+
+
 def vendor_quote_history(vendor_offers: DataFrame, vendor_pool: DataFrame) -> DataFrame:
     """How each vendor's quote for a product moved from its first to its last."""
     keyed = with_vendor_names(vendor_offers, vendor_pool)
@@ -188,7 +220,7 @@ def vendor_exposure(order_lines: DataFrame, vendor_offers: DataFrame,
                     vendor_pool: DataFrame) -> DataFrame:
     """Per vendor: products ranking it first or top three, and first-choice load."""
     ranked = rank_vendors(quotes_in_force(vendor_offers, vendor_pool), 3)
-    pending = (pending_lines(order_lines.where(F.col("product_name").isNotNull()))
+    pending = (pending_lines(order_lines).where(F.col("product_name").isNotNull())
                .groupBy("product_name").agg(F.count("*").alias("pl"),
                                             F.sum(C.nan_to_null("sales")).alias("pv")))
     firsts = ranked.where(F.col("vendor_rank") == 1).join(pending, "product_name", "left")

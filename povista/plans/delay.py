@@ -27,10 +27,10 @@ def model_folder(spark: SparkSession, source: str, params: DelayParams) -> str:
     return output(spark, source, f"models/delay/{params.tag()}")
 
 
-def train_and_save(spark: SparkSession, source: str, params: DelayParams) -> str:
-    """Train, evaluate and commit the model with its evaluation tables."""
+def train_and_save(spark: SparkSession, source: str, params: DelayParams, lines: DataFrame | None = None) -> str:
+    """Train (on ``lines``, if given), evaluate and commit the model with its evaluation tables."""
     order_lines = tables(spark, source).order_lines
-    result = D.train(order_lines, params)
+    result = D.train(order_lines if lines is None else lines, params)
     log.info("delay training rows per class: %s", result.class_counts)
     path = storage.new_version(model_folder(spark, source, params))
     result.model.save(path)

@@ -38,6 +38,11 @@ def vendor_coverage_gaps(spark: SparkSession, source: str) -> DataFrame:
     return V.vendor_coverage_gaps(t.order_lines, t.vendor_offers)
 
 
+def close_vendor_gaps(spark: SparkSession, source: str, top_n: int = 3) -> DataFrame:
+    t = tables(spark, source)
+    return V.close_vendor_gaps(t.order_lines, t.vendor_offers, t.vendor_pool, top_n)
+
+
 def vendor_quote_history(spark: SparkSession, source: str) -> DataFrame:
     t = tables(spark, source)
     return V.vendor_quote_history(t.vendor_offers, t.vendor_pool)

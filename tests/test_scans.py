@@ -52,3 +52,13 @@ def test_scan_scores_each_pending_line_once(spark, small):
                  F.count_if((F.col("is_ghost") == 1) != (F.col("anomaly_score") < 0)).alias("wrong"),
                  F.count_if(~F.col("delay_probability").between(0, 1)).alias("outside")).first()
     assert r["n"] == r["lines"] > 0 and r["wrong"] == r["outside"] == 0
+
+
+def test_ghost_outcomes_cover_every_scored_line(spark, small):
+    rows = ghost.ghost_outcomes(spark, small).collect()
+    scored = ghost.detect_ghost_orders(spark, small).groupBy("is_ghost").agg(F.count("*").alias("n"), F.sum("order_value").alias("v")).collect()
+    for r in scored:
+        own = [x for x in rows if x.is_ghost == r.is_ghost]
+        assert sum(x.lines for x in own) == r.n and sum(x.share for x in own) == pytest.approx(1)
+        assert sum(x.order_value for x in own) == pytest.approx(r.v)
+    assert len({(r.is_ghost, r.outcome) for r in rows}) == len(rows) > 2
