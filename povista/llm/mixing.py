@@ -136,9 +136,11 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: int = 2
 def mixed(docs: DataFrame, weights: list[float], share: float = 1.5, most: int = 2, text: str = "text", source: str = "source") -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as its copies say.
 
-    Rows are told apart by a hash of all their columns, so ids may be null or repeated.
+    Rows are told apart by 128 bits of hashes of all their columns and of which
+    are null, so ids may be null or repeated.
     """
-    row = F.xxhash64(*docs.columns).alias("row")
+    empty = F.array(*[F.col(c).isNull() for c in docs.columns])
+    row = F.struct(F.xxhash64(empty, *docs.columns).alias("a"), F.xxhash64(F.lit(7), empty, *docs.columns).alias("b")).alias("row")
     counts = mix(docs.select(row, F.col(text).alias("text"), F.col(source).alias("source")), weights, share, most, "row", "text", "source")
     counts = counts.groupBy("row").agg(F.sum("copies").alias("copies")).where("copies > 0")
     whole = docs.select(row, F.struct(*docs.columns).alias("whole")).dropDuplicates(["row"])

@@ -15,8 +15,8 @@ registers are the likelier the more two sets overlap.
    sketches; those that may reach the threshold are settled on full sets.
 
 So a group of copies costs about as many comparisons as it has members, and
-no bucket is ever cut short. With the defaults, two sets at the threshold
-share no band with a probability under 0.0001.
+no bucket is ever cut short. The bands follow from the threshold: two sets that
+reach it share none with a probability of about :data:`MISSED`, or less.
 
 Defined results: without words or text the set is empty and links to nothing;
 a document of fewer words than a shingle has its whole sequence as its one
@@ -36,10 +36,11 @@ from pyspark.sql import DataFrame, functions as F
 from povista.llm.components import connected_components
 from povista.llm.tables import written
 from povista.llm.words import keys, mix, shingles, span_hashes, text_slices, word_spans
+from povista.operators.joins import sized_broadcast
 
-#: Registers of a sketch; the first ``BANDS * ROWS`` make the bands, all estimate similarity.
+#: Registers of a sketch; the first ones make the bands, all estimate similarity.
 REGISTERS = 256
-BANDS, ROWS = 22, 6
+MISSED = 3e-5
 BASE, RATE, TOP = 1.1, 20.0, 255
 #: Standard errors of the estimate that a pair may lie under the threshold and still be checked.
 MARGIN = 4.0
@@ -120,20 +121,32 @@ def _floor(threshold: float) -> float:
     return threshold - MARGIN * (threshold * (1 - threshold) / REGISTERS) ** 0.5
 
 
-def _buckets(registers: np.ndarray) -> np.ndarray:
+def banding(threshold: float) -> tuple[int, int]:
+    """Bands, and registers in each: the longest bands, up to six registers, of which a sketch holds enough."""
+    for rows in range(6, 0, -1):
+        bands = round(np.log(MISSED) / np.log1p(-min(threshold, 1 - 1e-9) ** rows))
+        if bands * rows <= REGISTERS:
+            return max(bands, 1), rows
+    return REGISTERS, 1
+
+
+def _buckets(registers: np.ndarray, threshold: float) -> np.ndarray:
     """The bucket of each band of each row of registers."""
-    banded = registers[:, :BANDS * ROWS].reshape(len(registers), BANDS, ROWS)
-    return mix((banded.astype(np.uint64) * keys(ROWS, 4)).sum(-1, dtype=np.uint64) + keys(BANDS, 5)).view(np.int64)
+    bands, rows = banding(threshold)
+    banded = registers[:, :bands * rows].reshape(len(registers), bands, rows)
+    return mix((banded.astype(np.uint64) * keys(rows, 4)).sum(-1, dtype=np.uint64) + keys(bands, 5)).view(np.int64)
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bands(threshold: float):
     """Each representative once per band, with the hash of its registers there."""
-    for b in batches:
-        registers = np.frombuffer(b"".join(b.column("sketch").to_pylist()), np.uint8).reshape(len(b), REGISTERS)
-        again = np.repeat(np.arange(len(b)), BANDS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(_buckets(registers).ravel()), b.column("rep").take(pa.array(again)), b.column("copies").take(pa.array(again))],
-            ["bucket", "rep", "copies"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            registers = np.frombuffer(b"".join(b.column("sketch").to_pylist()), np.uint8).reshape(len(b), REGISTERS)
+            buckets = _buckets(registers, threshold)
+            again = pa.array(np.repeat(np.arange(len(b)), buckets.shape[1]))
+            yield pa.RecordBatch.from_arrays([pa.array(buckets.ravel()), b.column("rep").take(again), b.column("copies").take(again)],
+                                             ["bucket", "rep", "copies"])
+    return run
 
 
 def _may_link(threshold: float):
@@ -154,7 +167,7 @@ def _compare_block(threshold: float):
     A pair that shares several buckets is given by the first band it shares.
     """
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        band = None
+        band, length = None, banding(threshold)[1]
         outside, inside = block[block.outside], block[~block.outside]
         found = []
         if len(outside) and len(inside):
@@ -163,14 +176,14 @@ def _compare_block(threshold: float):
             for x, n, own, me, bucket in zip(outside.sketch, outside.n_shingles, outside.component, outside.rep, outside.bucket):
                 x = np.frombuffer(x, np.uint8)
                 if band is None:
-                    band = int(np.flatnonzero(_buckets(x[None])[0] == bucket)[0])
+                    band = int(np.flatnonzero(_buckets(x[None], threshold)[0] == bucket)[0])
                 some = np.flatnonzero((comp != own) & (np.minimum(m, n) >= threshold * np.maximum(m, n)))
                 z = y[some]
                 equal = z == x
                 some_equal = equal.sum(1)
                 near = some_equal >= (_floor(threshold) - 0.02) * len(x)
                 some, z, equal = some[near], z[near], equal[near]
-                fresh = ~equal[:, :band * ROWS].reshape(len(some), band, ROWS).all(2).any(1)
+                fresh = ~equal[:, :band * length].reshape(len(some), band, length).all(2).any(1)
                 some, z = some[fresh], z[fresh]
                 if len(some):
                     some = some[similarity(z, x, m[some], np.full(len(some), float(n))) >= _floor(threshold)]
@@ -211,17 +224,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     sketches = written(known.join(reps.select(F.col("rep").alias("id"), *marks, "copies"), ["id", *marks])
                        .select(F.col("id").alias("rep"), "n_shingles", "copies", "sketch").distinct(), "representative-sketches")
 
-    members = sketches.select("rep", "copies", "sketch").mapInArrow(_bands, "bucket long, rep long, copies long")
+    members = sketches.select("rep", "copies", "sketch").mapInArrow(_bands(threshold), "bucket long, rep long, copies long")
     hubs = members.groupBy("bucket").agg(F.max(F.struct("copies", (-F.col("rep")).alias("least"))).alias("hub"), F.count("*").alias("size"))
     buckets = written(members.join(hubs.where("size > 1"), "bucket").select("bucket", "rep", (-F.col("hub.least")).alias("hub")), "buckets")
 
-    texts = base.where("id IS NOT NULL").join(sketches.select(F.col("rep").alias("id"), "n_shingles"), "id")
-
     def settled(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are links on full sets."""
         pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
         named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        bodies = written(texts.join(named, "id").groupBy("id").agg(F.first("text").alias("text")), "candidate-texts")
+        # Only the candidates' texts are moved, once their ids are few enough to send to every task.
+        named = sized_broadcast(written(named, "candidate-ids"))
+        bodies = written(base.join(named, "id").groupBy("id").agg(F.min("text").alias("text")), "candidate-texts")
         both = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
         return written(both.mapInArrow(_settle(percent, width), "a long, b long"), "links")
 

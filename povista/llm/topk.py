@@ -13,7 +13,8 @@ Queries are taken in blocks of a bounded size, each against all rows.
 Defined results: null vectors, and those with null or non-finite components,
 take no part; vectors of different lengths are never compared; ties go to the
 smaller id; a query is not compared with rows of its own id; of rows that
-repeat a query's id one is the query; rows with a null id take no part.
+repeat a query's id one is the query; rows with a null id take no part;
+components so large that a score could pass 53 bits raise an error.
 """
 
 from __future__ import annotations
@@ -32,13 +33,19 @@ _SEGMENTS = (0.5, 0.25, 0.1, 0.0)
 
 
 class ImpactIndex:
-    """Segments of integer vectors (rows of ``vectors``), largest components first."""
+    """Segments of integer vectors (rows of ``vectors``), largest components first.
 
-    def __init__(self, vectors: np.ndarray):
+    ``asked`` is the largest absolute component of the queries to come.
+    """
+
+    def __init__(self, vectors: np.ndarray, asked: float):
         size = np.abs(vectors)
         top = float(size.max(initial=0))
         # Sums stay exact in the narrowest float type that can hold them.
-        exact = np.float32 if top * top * vectors.shape[1] < 2 ** 24 else np.float64
+        most = top * max(asked, 1.0) * vectors.shape[1]
+        if most >= 2 ** 53:
+            raise OverflowError("scores of these vectors may pass 53 bits and would not be exact; use a smaller scale")
+        exact = np.float32 if max(most, asked) < 2 ** 24 else np.float64
         self.vectors = vectors.astype(exact)
         self.segments, below = [], np.inf
         for part in _SEGMENTS:
@@ -73,13 +80,13 @@ class ImpactIndex:
 def _search(ids: np.ndarray, queries: np.ndarray, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(ids)
-        at_least = np.full(len(ids), -np.inf)
+        at_least, asked = np.full(len(ids), -np.inf), float(np.abs(queries).max(initial=0))
         for b in batches:
             own, column = b.column("id").to_numpy(), b.column("vector")
             vectors = column.flatten().to_numpy().reshape(len(b), -1)
             same_width = vectors.shape[1] == queries.shape[1]
             for k0 in range(0, len(b) if same_width else 0, 8192):
-                index, names = ImpactIndex(vectors[k0:k0 + 8192]), own[k0:k0 + 8192]
+                index, names = ImpactIndex(vectors[k0:k0 + 8192], asked), own[k0:k0 + 8192]
                 for q0 in range(0, len(ids), _AT_ONCE):
                     # One more than k, as the query's own row may be among them.
                     for q, rows, scores in index.search(queries[q0:q0 + _AT_ONCE], k + 1, at_least[q0:q0 + _AT_ONCE]):

@@ -97,6 +97,15 @@ def test_top_k_equals_brute_force(spark):
     assert topk.nearest(table.where("false"), "true").isEmpty()
 
 
+def test_scores_stay_exact_when_only_the_queries_are_large(spark):
+    rng = np.random.default_rng(8)
+    vectors = np.concatenate([rng.integers(-2 ** 20, 2 ** 20, (1, 6)), rng.integers(-99, 99, (60, 6))])
+    table = spark.createDataFrame([(i, (v + 0.0).tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = [(r.vec_id, r.score) for r in topk.nearest(table, "vec_id = 0", k=60, scale=1).orderBy("rank").collect()]
+    scores = vectors @ vectors[0]
+    assert got == [(i, scores[i]) for i in sorted(range(1, 61), key=lambda i: (-scores[i], i))]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
@@ -105,3 +114,16 @@ def test_pipeline_keeps_clean_documents(spark):
     assert [n for n, _ in corpus_pipeline.STAGES] == ["language ID", "near-duplicate removal", "benchmark decontamination", "source mixing", "token output"]
     read = corpus_pipeline.known_language(spark, docs, source)
     assert read.columns == docs.columns and read.count() == docs.where(r"text RLIKE '\\p{L}'").count()
+
+
+def test_all_stages_of_the_pipeline_run(spark):
+    import corpus_pipeline
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    out = corpus_pipeline.run(spark, source).collect()
+    assert {r.doc_id for r in out} <= {r.doc_id for r in docs.select("doc_id").collect()} and len(out) > docs.count() / 2
+    end = 0
+    for r in sorted(out, key=lambda r: r.start):
+        assert r.start == end and r.n_tokens > 0
+        end += r.n_tokens
