@@ -2,9 +2,10 @@
 
 The network reads the UTF-8 bytes of each word in both directions, labels
 every position with language probabilities, and a document's probabilities
-are the mean over all its positions. State starts afresh at each word (and
-every :data:`REACH` bytes of a longer one), so equal words have equal labels
-and each distinct word of a batch is read once.
+are the mean over all its positions. State starts afresh at each word, so equal
+words have equal labels and each distinct word of a batch is read once. Longer
+runs, as in languages written without spaces, are read in pieces of about
+:data:`REACH` bytes that never split a character; training reads the same pieces.
 
 The network is trained in NumPy by backpropagation through time on a bounded
 sample of labelled rows. Defined results: a null text, or one without a
@@ -22,12 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from povista.functions.draws import uniform
+from povista.llm.tables import pass_in_small_batches
 from povista.llm.words import span_hashes, text_slices, word_spans
 
 UNKNOWN = "und"
-REACH = 16
+REACH = 64
 #: Text labelled at a time, each distinct word of it once; a longer text is labelled alone.
 POOLED_BYTES = 4 << 20
+#: Bytes that the network reads at once.
+_POSITIONS = 1 << 15
 
 
 @dataclass
@@ -139,12 +143,16 @@ def train(words: list[tuple[bytes, str]], hidden: int = 8, epochs: int = 4, batc
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spans of at most :data:`REACH` bytes that cover all words, and each row's first one."""
+    """Spans of about :data:`REACH` bytes that cover all words, and each row's first one."""
     starts, ends, _ = word_spans(data, offsets)
     counts = (ends - starts + REACH - 1) // REACH
     skip = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
     first = np.repeat(starts, counts) + skip * REACH
-    return first, np.minimum(first + REACH, np.repeat(ends, counts)), np.searchsorted(first, offsets)
+    for _ in range(3):
+        # A character's later bytes are 10xxxxxx: step back to its first.
+        first -= (skip > 0) & (data[first] & 0xC0 == 0x80)
+    last = np.append(skip[1:] == 0, True)[:len(skip)]
+    return first, np.where(last, np.repeat(ends, counts), np.append(first[1:], 0)[:len(first)]), np.searchsorted(first, offsets)
 
 
 def training_words(docs: DataFrame, text: str, label: str, key: str, rows_per_language: int = 600,
@@ -152,8 +160,9 @@ def training_words(docs: DataFrame, text: str, label: str, key: str, rows_per_la
     """A repeatable sample of (word, language) pairs from labelled rows.
 
     About ``rows_per_language`` rows of each language are drawn by a hash of
-    ``key`` and at most ``words_per_row`` words, spread over the whole text,
-    from each, so what reaches the driver is bounded at any corpus size.
+    ``key`` and at most ``words_per_row`` words (or pieces of long ones), spread
+    over the whole text, from each, so what reaches the driver is bounded at
+    any corpus size.
     """
     known = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label")).where(
         "text IS NOT NULL AND label IS NOT NULL")
@@ -163,11 +172,13 @@ def training_words(docs: DataFrame, text: str, label: str, key: str, rows_per_la
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words, labels = [], []
-            for row, label_ in zip(b.column("text"), b.column("label").to_pylist()):
-                every = row.as_py().encode().split()
-                for word in every[::max(1, -(-len(every) // words_per_row))]:
-                    words.append(word[:REACH])
-                    labels.append(label_)
+            every_label = b.column("label").to_pylist()
+            for first, _, data, offsets in text_slices(b.column("text")):
+                starts, ends, rows = _pieces(data, offsets)
+                for row, (lo, hi) in enumerate(zip(rows[:-1], rows[1:])):
+                    for k in range(lo, hi, max(1, -(-(hi - lo) // words_per_row))):
+                        words.append(data[starts[k]:ends[k]].tobytes())
+                        labels.append(every_label[first + row])
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(labels, pa.string())], ["word", "label"])
 
     return sorted((bytes(r.word), r.label) for r in drawn.mapInArrow(cut, "word binary, label string").collect())
@@ -194,8 +205,9 @@ def _pool(model: ByteTagger, column: pa.Array) -> np.ndarray:
         lengths[mine] = size
         for n in np.unique(size):
             rows = np.flatnonzero(size == n)
-            for k in range(0, len(rows), 4096):
-                some = rows[k:k + 4096]
+            step = max(1, _POSITIONS // int(n))
+            for k in range(0, len(rows), step):
+                some = rows[k:k + step]
                 sums[mine[some]] = model.positions(data[starts[at[some]][:, None] + np.arange(n)]).sum(1)
         done += len(starts)
     done = 0
@@ -245,5 +257,6 @@ def held_out(key: Column, folds: int) -> Column:
 def identify(docs: DataFrame, folds: int = 5, text: str = "text", label: str = "lang", key: str = "doc_id",
              keep: list[str] | None = None) -> DataFrame:
     """Learn from the labelled rows outside one fold of ``folds`` and label every row."""
+    pass_in_small_batches(docs.sparkSession)
     words = training_words(docs.where(~held_out(F.col(key), folds) & F.col(key).isNotNull()), text, label, key)
     return predict(docs, train(words) if words else None, text, keep=keep)

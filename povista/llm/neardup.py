@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from povista.llm.components import connected_components
-from povista.llm.tables import written
+from povista.llm.tables import pass_in_small_batches, written
 from povista.llm.words import keys, mix, shingles, span_hashes, text_slices, word_spans
 from povista.operators.joins import sized_broadcast
 
@@ -216,6 +216,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     its smallest id, which is the one row of it to keep.
     """
     spark, threshold = docs.sparkSession, percent / 100
+    pass_in_small_batches(spark)
     base = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     rows = written(base.mapInArrow(_profiles(width), "id long, n_shingles long, mark_a long, mark_b long, sketch binary"), "sketches")
     marks = ["n_shingles", "mark_a", "mark_b"]

@@ -2,15 +2,18 @@
 
 Known forms are found by their patterns. Every other long token gets an
 encoding from the characters it uses (hexadecimal, base 32, letters and digits,
-base 64), its characters become numbers in that alphabet, and three tests ask
+base 64), its characters become numbers in that alphabet, and tests ask
 whether those look drawn at random: chi-squared uniformity over equal parts of
-the alphabet, runs above and below its middle, and the correlation of
-neighbours. Their p-values are joined by Fisher's method.
+the alphabet, runs above and below its middle, runs of one class of characters
+(digits, capitals, small letters, signs), and the correlation of neighbours.
+Their p-values are joined by Fisher's method.
 
-Tokens that fail are dismissed as words, paths or names. The share of true
-random strings among the dismissals is held at ``rate`` by the
-Benjamini-Hochberg rule, kept apart for tokens of different length, since
-short tokens leave the tests less power. What is not dismissed is reported.
+Words, paths and names have small p-values, while those of random strings
+spread evenly over 0 to 1. So the strings above one half tell how many random
+ones there are in all, and what exceeds their even share above any limit are
+false alarms. The lowest limit that keeps these under ``rate`` of the reported
+tokens is used, for tokens of each length apart, since short ones leave the
+tests less power. Tokens whose value is under ``doubt`` are never reported.
 
 All steps are column expressions. Positions count code points, ends are
 exclusive. Defined results: a null text is an empty one; each row of a repeated
@@ -44,12 +47,26 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     between = F.transform(F.split(text, pattern, -1), F.length)
     none = F.expr("CAST(array() AS array<struct<start: int, end: int, kind: string, match: string>>)")
 
+    span = lambda start, end, match: F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), match.alias("match"))
+    end_of = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0))
+
     def add(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + pair["gap"]
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(pair["match"])).alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("match"))))
+        start = end_of(done) + pair["gap"]
+        return F.concat(done, F.array(span(start, start + F.length(pair["match"]), pair["match"])))
+
+    def append(done: Column, group: Column) -> Column:
+        return F.concat(done, F.transform(group, lambda s: span(s["start"] + end_of(done), s["end"] + end_of(done), s["match"])))
 
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, none, add)).otherwise(none)
+
+    def placed(pairs: Column) -> Column:
+        # Each step copies the array, so many matches are placed in groups of about the square root of their number.
+        size = F.ceil(F.sqrt(F.size(pairs))).cast("int")
+        groups = F.transform(F.sequence(F.lit(1), F.size(pairs), size), lambda at: F.aggregate(F.slice(pairs, at, size), none, add))
+        return F.aggregate(groups, none, append)
+
+    # A one-element array names the pairs, so they are not worked out again in each group.
+    return F.when(text.rlike(pattern), F.transform(F.array(pairs), placed)[0]).otherwise(none)
 
 
 def _long_enough(spans: Column, pattern: str, group: int, least: int) -> Column:
@@ -72,8 +89,12 @@ def randomness(token: Column) -> Column:
     letters = F.lit(ALPHABETS[-1])
     for alphabet in reversed(ALPHABETS[:-1]):
         letters = F.when(F.translate(body, alphabet, "") == "", F.lit(alphabet)).otherwise(letters)
+    classes = F.translate(body, _DIGITS + _UPPER + _UPPER.lower() + "+/-_", "0" * 10 + "1" * 26 + "2" * 26 + "3" * 4)
+    # The chance that two characters drawn from the alphabet are of one class.
+    letters_in = lambda some: F.length(letters) - F.length(F.translate(letters, some, ""))
+    alike = sum((F.pow(letters_in(some) / F.length(letters), F.lit(2)) for some in (_DIGITS, _UPPER, _UPPER.lower(), "+/-_")), F.lit(0.0))
     # Each step names its values in a struct, so none is worked out twice.
-    start = F.struct(n.alias("n"), F.length(letters).cast("double").alias("size"), F.transform(chars, lambda c: (F.instr(letters, c) - 1).cast("double")).alias("v"))
+    start = F.struct(n.alias("n"), F.split(classes, "").alias("classes"), alike.alias("alike"), F.length(letters).cast("double").alias("size"), F.transform(chars, lambda c: (F.instr(letters, c) - 1).cast("double")).alias("v"))
 
     def tests(s: Column) -> Column:
         n, v, half = s["n"], s["v"], (s["size"] - 1) / 2
@@ -88,17 +109,21 @@ def randomness(token: Column) -> Column:
         runs = 2 * upper_tail(F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4))
         product = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + p["a"] * p["b"])
         serial = 2 * upper_tail(F.abs(product) / (F.sqrt(n - 1) * (s["size"] * s["size"] - 1) / 12))
-        return F.array(uniform, runs, serial)
+        kinds = F.filter(s["classes"], lambda c: c != "")
+        turns = F.size(F.filter(F.zip_with(F.slice(kinds, F.lit(1), F.size(kinds) - 1), F.slice(kinds, F.lit(2), F.size(kinds) - 1), lambda a, b: a != b), lambda x: x)).cast("double")
+        # Only few turns speak for words; joined ones have no more than a turn a word.
+        mixed = upper_tail(((n - 1) * (1 - s["alike"]) - turns) / F.sqrt((n - 1) * s["alike"] * (1 - s["alike"])))
+        return F.array(uniform, runs, serial, mixed)
 
     def joined(p: Column) -> Column:
-        # Half of Fisher's statistic; its tail with six degrees of freedom has a closed form.
+        # Half of Fisher's statistic; its tail with eight degrees of freedom has a closed form.
         x = F.aggregate(p, F.lit(0.0), lambda a, b: a - F.log(F.greatest(b, F.lit(1e-30))))
-        return F.exp(-x) * (1 + x + x * x / 2)
+        return F.exp(-x) * (1 + x + x * x / 2 + x * x * x / 6)
 
     return F.transform(F.transform(F.array(start), tests), joined)[0]
 
 
-def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", rate: float = 0.05) -> DataFrame:
+def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", rate: float = 0.05, doubt: float = 0.02) -> DataFrame:
     """(id, spans) for every row of ``docs``: the (start, end, kind) of each secret, known kinds first where they start alike."""
     body = F.coalesce(F.col(text), F.lit(""))
     known = []
@@ -114,16 +139,20 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", rate: float =
         key, F.transform("known", bare).alias("known"),
         F.transform("tokens", lambda t: F.struct(bare(t).alias("span"), length(t).alias("length"), step(t).alias("step"))).alias("tokens")), "secret-spans")
 
-    # Benjamini-Hochberg in each class of lengths, on counts per step of the p-value's logarithm.
+    # False alarms in each class of lengths, on counts per step of the p-value's logarithm.
     steps = found.select(F.explode("tokens").alias("t")).groupBy("t.length", "t.step").agg(F.count("*").alias("n"))
-    smaller = F.sum("n").over(Window.partitionBy("length").orderBy(F.desc("step")))
-    steps = steps.withColumns({"smaller": smaller, "all": F.sum("n").over(Window.partitionBy("length"))})
-    limits = steps.where(F.pow(F.lit(10.0), -F.col("step") / _STEPS) <= rate * F.col("smaller") / F.col("all")).groupBy("length").agg(F.min("step").alias("step"))
+    half = math.floor(math.log10(2) * _STEPS)
+    above = F.sum("n").over(Window.partitionBy("length").orderBy("step"))
+    upper = F.coalesce(F.sum(F.when(F.col("step") < half, F.col("n"))).over(Window.partitionBy("length")), F.lit(0))
+    # The most random tokens that fit those seen above one half, so that chance dismisses none where there are few.
+    steps = steps.withColumns({"above": above, "random": 2 * (upper + 1 + 2 * F.sqrt(upper))})
+    even = F.col("random") * (1 - F.pow(F.lit(10.0), -(F.col("step") + 1) / _STEPS))
+    fine = (F.col("step") < half) | ((F.col("above") - even <= rate * F.col("above")) & (F.col("step") < -math.log10(doubt) * _STEPS))
+    limits = steps.where(fine).groupBy("length").agg(F.max("step").alias("step"))
     # One limit for each doubling of length or half of it: a few dozen at most.
     limits = {r.length: r.step for r in limits.collect()}
-    dismissed = F.lit(False)
-    unlike = lambda t: F.greatest(F.lit(False), *[(t["length"] == n) & (t["step"] >= s) for n, s in sorted(limits.items())]) if limits else dismissed
-    random = F.transform(F.filter("tokens", lambda t: ~unlike(t)), lambda t: t["span"])
+    likely = lambda t: F.greatest(F.lit(False), F.lit(False), *[(t["length"] == n) & (t["step"] <= s) for n, s in sorted(limits.items())])
+    random = F.transform(F.filter("tokens", likely), lambda t: t["span"])
     place = {kind: i for i, kind in enumerate([*KNOWN, "random"])}
 
     def order(a: Column, b: Column) -> Column:

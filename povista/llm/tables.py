@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from povista.sources.storage import workspace
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path in the shared folder named by ``spark.checkpoint.dir``."""
@@ -36,6 +38,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pass_in_small_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Hand rows to Python tasks about ``size`` bytes at a time, for the rest of the session.
+
+    Spark counts rows by default, and ten thousand whole texts can be hundreds
+    of megabytes. A limit that the session already has stays.
+    """
+    if _BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(_BATCH_BYTES, size)
+
+
 def one_task_each(files: DataFrame) -> DataFrame:
     """The rows of a written table of files, each in a task of its own."""
     return files.repartition(max(1, files.count()))

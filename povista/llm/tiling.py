@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from povista.llm.mixing import word_count
+from povista.llm.tables import pass_in_small_batches
 from povista.llm.words import shingles, span_hashes, text_slices, word_spans
 
 BLOCK_WORDS = 1_000_000
@@ -179,6 +180,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
                 yield b.filter(pa.array(keep))
         return run
 
+    pass_in_small_batches(docs.sparkSession)
     for seeds in _benchmark_blocks(benchmark, item_key, item_text, width, block_words):
         docs = docs.mapInArrow(clean(seeds), docs.schema)
     return docs

@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from povista.llm.tables import one_task_each, shared_folder, written
+from povista.llm.tables import one_task_each, pass_in_small_batches, shared_folder, written
 from povista.llm.wavelet import WaveletMatrix
 from povista.llm.words import text_slices
 
@@ -199,6 +199,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_i
     ``start`` is the number of tokens in all shards before this one. The
     tokenizer file must be readable by every worker.
     """
+    pass_in_small_batches(docs.sparkSession)
     folder = shared_folder(docs.sparkSession, "tokens")
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")

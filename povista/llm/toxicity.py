@@ -10,7 +10,8 @@ probabilities.
 
 Defined results: null and empty texts are scored by their all-zero features;
 without labelled rows of both classes every row gets the labels' mean (0
-without any); a label of an id that repeats counts for each of its rows.
+without any); where too few are left to calibrate with, the trees' own score
+stands; a label of an id that repeats counts for each of its rows.
 """
 
 from __future__ import annotations
@@ -147,8 +148,11 @@ def score(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str =
         return docs.select(key, F.lit(counts[1] / (counts[0] + counts[1])).alias("score"))
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, weightCol="weight", seed=7).fit(train)
     raw = lambda df: model.transform(df).withColumn("raw", vector_to_array("probability")[1]).drop("prediction", "rawPrediction", "probability")
-    steps = IsotonicRegression(featuresCol="raw", weightCol="weight").fit(raw(known.where(calibrates)))
-    found = steps.transform(raw(vector.transform(with_features(docs, lexicon, text, [key]))))
+    found = raw(vector.transform(with_features(docs, lexicon, text, [key])))
+    checked = known.where(calibrates)
+    if checked.select("label").distinct().count() < 2:
+        return found.select(key, F.col("raw").alias("score"))
+    found = IsotonicRegression(featuresCol="raw", weightCol="weight").fit(raw(checked)).transform(found)
     # Between equal steps the trees' own score keeps the order.
     final = 0.98 * F.col("prediction") + 0.02 * F.col("raw")
     return found.select(key, F.greatest(F.lit(0.0), F.least(F.lit(1.0), final)).alias("score"))

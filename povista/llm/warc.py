@@ -5,10 +5,12 @@ the one with the smallest key stores it; the others are revisit records that
 name it. Tasks write files under fresh names, and only files of finished tasks
 are in the manifest.
 
-The reader checks each record (gzip checksum, lengths, closing lines, payload
-digest). Where a check fails it searches on for the next member or version
-line that begins a valid record, recovers what follows, and reports the bytes
-between as a gap with the reason, so each byte of a file is accounted for.
+The reader checks each record (gzip checksum, lengths, closing lines, SHA-256 or
+SHA-1 digests). Where a check fails it searches on for the next member or
+version line that begins a valid record, recovers what follows, and logs and
+reports the bytes between as a gap with the reason, so each byte of a file is
+accounted for. A damaged member may still hold good records: those whose digest
+proves them are kept, and the whole member is reported as a gap as well.
 
 Defined results: a null payload is an empty one; a null key stays null, and
 such a record is always stored whole; keys that repeat make one record a row.
@@ -16,7 +18,9 @@ such a record is always stored whole; keys that repeat make one record a row.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import logging
 import re
 import uuid
 import zlib
@@ -33,6 +37,7 @@ from povista.llm.tables import one_task_each, shared_folder, written
 ARCHIVE_BYTES = 256 << 20
 _BLOCK = 1 << 20
 _START = re.compile(rb"\x1f\x8b\x08|(?<![^\n])WARC/1\.")
+_LOG = logging.getLogger(__name__)
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -67,8 +72,34 @@ class Archive:
         return self.block[at - self.at:at - self.at + n]
 
 
-def parse_record(read, at: int) -> tuple[dict[str, str], bytes, int]:
-    """Headers, payload and end of the record at ``at``; ``read(at, n)`` gives bytes. Raises :class:`Damaged`."""
+def _digest_fits(stated: str, data: bytes) -> bool | None:
+    """Whether ``data`` has the stated ``sha256:`` or ``sha1:`` digest, in hexadecimal or base 32; None if it cannot be told."""
+    kind, _, value = stated.partition(":")
+    if kind.lower() not in ("sha256", "sha1") or not value:
+        return None
+    found = hashlib.new(kind.lower(), data).digest()
+    return value.lower() in (found.hex(), base64.b32encode(found).decode().lower(), base64.b32encode(found).decode().lower().rstrip("="))
+
+
+def _proven(headers: dict[str, str], block: bytes, payload: bytes) -> bool:
+    """Whether a digest confirms the record; raises :class:`Damaged` if one differs."""
+    whole = _digest_fits(headers.get("warc-block-digest", ""), block)
+    if whole is False:
+        raise Damaged("the block digest differs")
+    # A revisit names another record's payload, and chunked payloads are digested in their decoded form.
+    if whole or headers.get("warc-type") == "revisit" or re.search(rb"(?i)^transfer-encoding:", block[:len(block) - len(payload)], re.M):
+        return bool(whole)
+    own = _digest_fits(headers.get("warc-payload-digest", ""), payload)
+    if own is False:
+        raise Damaged("the payload digest differs")
+    return bool(own)
+
+
+def parse_record(read, at: int, proven: bool = False) -> tuple[dict[str, str], bytes, int]:
+    """Headers, payload and end of the record at ``at``; ``read(at, n)`` gives bytes. Raises :class:`Damaged`.
+
+    With ``proven``, only a record that a digest confirms is valid.
+    """
     size = 1 << 12
     while (end := (head := read(at, size)).find(b"\r\n\r\n")) < 0:
         if len(head) < size or size >= 1 << 20:
@@ -87,63 +118,71 @@ def parse_record(read, at: int) -> tuple[dict[str, str], bytes, int]:
     if not length.isdecimal():
         raise Damaged("no content length")
     start, length = at + end + 4, int(length)
-    block = read(start, length + 4)
-    if len(block) < length + 4 or block[length:] != b"\r\n\r\n":
+    # The closing lines come first, so a wrong length never loads what it spans.
+    if read(start + length, 4) != b"\r\n\r\n":
         raise Damaged("the content length is wrong")
-    payload = block[:length]
+    payload = block = read(start, length)
     if headers.get("content-type", "").startswith("application/http"):
         payload = payload.partition(b"\r\n\r\n")[2]
-    kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
-    if kind == "sha256" and headers.get("warc-type") != "revisit" and hashlib.sha256(payload).hexdigest() != digest:
-        raise Damaged("the payload digest differs")
+    if not _proven(headers, block, payload) and proven:
+        raise Damaged("no digest confirms the record")
     return headers, payload, start + length + 4
 
 
-def _unpack(archive: Archive, at: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member at ``at``."""
-    inflate, out, step = zlib.decompressobj(31), [], 1 << 13
+def _unpack(archive: Archive, at: int, most: int = _BLOCK) -> tuple[bytes, int, str | None]:
+    """Content and end of the gzip member at ``at``, and what is wrong with it; a broken one ends where it breaks."""
+    inflate, out, start, step = zlib.decompressobj(31), [], at, min(most, 1 << 13)
     while not inflate.eof:
         chunk = archive.read(at, min(step, archive.size - at))
         if not chunk:
-            raise Damaged("the member is cut off")
+            return b"".join(out), at, "the member is cut off"
         try:
             out.append(inflate.decompress(chunk))
         except zlib.error:
-            raise Damaged("the member is corrupt") from None
-        at, step = at + len(chunk), min(2 * step, _BLOCK)
-    return b"".join(out), at - len(inflate.unused_data)
+            # A failed step gives nothing at all: small ones save what comes before the fault.
+            return _unpack(archive, start, 256) if most > 256 else (b"".join(out), at, "the member is corrupt")
+        at, step = at + len(chunk), min(2 * step, most)
+    return b"".join(out), at - len(inflate.unused_data), None
 
 
-def _records_at(archive: Archive, at: int) -> tuple[list[tuple[dict, bytes]], int]:
-    """The valid record, or all records of the valid member, at ``at``, and where it ends."""
+def _records_at(archive: Archive, at: int) -> tuple[list[tuple[dict, bytes]], int, str | None]:
+    """The valid records of the record or member at ``at``, where it ends, and what is wrong with it."""
     if archive.read(at, min(3, archive.size - at)) != b"\x1f\x8b\x08":
         headers, payload, end = parse_record(lambda i, n: archive.read(i, max(0, min(n, archive.size - i))), at)
-        return [(headers, payload)], end
-    content, end = _unpack(archive, at)
-    found, inner = [], 0
+        return [(headers, payload)], end, None
+    content, end, fault = _unpack(archive, at)
+    found, inner, broken = [], 0, fault is not None
     while inner < len(content):
-        headers, payload, inner = parse_record(lambda i, n: content[i:i + n], inner)
-        found.append((headers, payload))
-    return found, end
+        try:
+            headers, payload, inner = parse_record(lambda i, n: content[i:i + n], inner, proven=broken)
+            found.append((headers, payload))
+        except Damaged as error:
+            fault = fault or str(error)
+            after = _START.search(content, inner + 1)
+            inner = after.start() if after else len(content)
+    # A broken member's end is unknown, so the search for the next one goes on right behind its start.
+    return found, _next_start(archive, at + 1) if broken else end, fault
 
 
 def salvage(file) -> Iterator[tuple[int, int, dict | None, bytes | str]]:
-    """Yield (start, end, headers, payload) of each valid record of a seekable file, and (start, end, None, reason) of each gap."""
+    """Yield (start, end, headers, payload) of each valid record of a seekable file, and (start, end, None, reason) of each gap.
+
+    Good records of a damaged member come right before the gap that covers it.
+    """
     archive = Archive(file)
     at, lost, reason = 0, None, ""
     while at < archive.size:
         try:
-            found, end = _records_at(archive, at)
+            found, end, fault = _records_at(archive, at)
         except Damaged as error:
-            if lost is None:
-                lost, reason = at, str(error)
-            at = _next_start(archive, at + 1)
-            continue
-        if lost is not None:
+            found, end, fault = [], _next_start(archive, at + 1), str(error)
+        if lost is not None and (found or not fault):
             yield lost, at, None, reason
             lost = None
         for headers, payload in found:
             yield at, end, headers, payload
+        if fault and lost is None:
+            lost, reason = at, fault
         at = end
     if lost is not None:
         yield lost, archive.size, None, reason
@@ -230,6 +269,7 @@ def read_archives(files: DataFrame, with_payload: bool = False) -> DataFrame:
 
     def row(path, start, end, headers, payload):
         if headers is None:
+            _LOG.warning("%s: bytes %d to %d are no valid record: %s", path, start, end, payload)
             return (path, start, end, payload, *[None] * (len(names) - 4))
         revisit = headers.get("warc-type") == "revisit"
         size = int(headers.get("x-payload-length", 0)) if revisit else len(payload)

@@ -1,5 +1,6 @@
 """Archives, URL rules and vector search against brute force, with odd and damaged input."""
 
+import base64
 import hashlib
 import io
 import os
@@ -60,6 +61,41 @@ def test_salvage_recovers_records_after_damage(packed):
     assert read(b"junk\n" + whole[:-20]) == [None, *"01234", None]
 
 
+def salvaged(data):
+    file = io.BytesIO(data)
+    file.size = lambda: len(data)
+    return [(h and h["warc-record-id"][12:-1], gap) for _, _, h, gap in warc.salvage(file)]
+
+
+def test_good_records_of_a_damaged_member_stay():
+    rng = np.random.default_rng(1)
+    build = lambda i, data, digest: warc.build_record(str(i), "u", digest, len(data), data, None, "2024-01-01T00:00:00Z")
+    bodies = [rng.bytes(3000) for _ in range(6)]
+    records = [build(i, data, hashlib.sha256(data).hexdigest()) for i, data in enumerate(bodies)]
+    # Deliberately corrupted: one record of five in a member has another payload than its digest says.
+    records[2] = build(2, bodies[2], "0" * 64)
+    member, last = warc._member(b"".join(records[:5]), 6), warc._member(records[5], 6)
+    names = [name for name, _ in salvaged(member + last)]
+    assert names == ["0", "1", "3", "4", None, "5"]
+    broken = bytearray(member)
+    broken[len(member) * 3 // 4] ^= 255
+    names = [name for name, _ in salvaged(bytes(broken) + last)]
+    assert names[:2] == ["0", "1"] and names[-2:] == [None, "5"]
+
+
+def test_digests_of_other_archives_and_wrong_lengths():
+    data = b"x" * 500
+    record = warc.build_record("1", "u", "", len(data), data, None, "2024-01-01T00:00:00Z")
+    base32 = base64.b32encode(hashlib.sha1(data).digest())
+    good = record.replace(b"sha256:", b"sha1:" + base32)
+    bad = record.replace(b"sha256:", b"sha1:" + base32[::-1])
+    assert [name for name, _ in salvaged(good + bad + good)] == ["1", None, "1"]
+    # Deliberately corrupted: a length that reaches far into the records behind it.
+    size = len(record.partition(b"\r\n\r\n")[2]) - 4
+    long = good.replace(b"\r\nContent-Length: %d" % size, b"\r\nContent-Length: 90000000")
+    assert long != good and salvaged(long + good) == [(None, "the content length is wrong"), ("1", data)]
+
+
 def test_url_rules_equal_brute_force(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"),
              ("b.example.com", "/", "block"), ("example.com", "/en/", "block"), (None, "/", "block")]
