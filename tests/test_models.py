@@ -65,6 +65,18 @@ def test_trees_depend_on_neither_partitions_nor_neighbouring_models(spark, monke
     assert one.importances()[-1][0] == "c" and roc_auc(df.withColumn("p", one.probability()), "y", "p") > 0.8
 
 
+def test_all_trees_grow_in_one_job(spark, monkeypatch):
+    """A job for every level of every tree would cost more than the work on the rows."""
+    monkeypatch.setattr(boosting, "SMALL_PARTITION", 500)
+    df, jobs = planted(spark), {}
+    for trees in (2, 12):
+        spark.sparkContext.setJobGroup(f"grow-{trees}", "trees")
+        boosting.fit(df, ["a", "b", "c"], "y", "k", [F.lit(True)], df, boosting.BoostParams(trees=trees, depth=3))
+        jobs[trees] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"grow-{trees}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[12] == jobs[2]
+
+
 def test_first_split_is_the_best_of_all(spark):
     df = planted(spark, 400)
     p = boosting.BoostParams(trees=1, depth=1, row_sampling=1.0, feature_sampling=1.0, l2=0.5)
