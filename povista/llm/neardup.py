@@ -11,11 +11,14 @@ registers are the likelier the more two sets overlap.
 3. Links found so far join members into components. Only members outside the
    component of their bucket's hub can still hold unseen links, so only they
    are compared with the bucket, block by block, against other components.
+   A block holds the sets of its members, so it settles its pairs itself and
+   gives only links that join two components.
 4. A pair is compared by the likelihood estimate of its similarity from both
    sketches; those that may reach the threshold are settled on full sets.
 
-So a group of copies costs about as many comparisons as it has members, and
-no bucket is ever cut short. The bands follow from the threshold: two sets that
+So a group of copies costs about as many comparisons as it has members, no step
+makes more rows than the buckets have members, however many pairs of a group
+come close to the threshold, and no bucket is ever cut short. The bands follow from the threshold: two sets that
 reach it share none with a probability of about :data:`MISSED`, or less.
 
 Defined results: without words or text the set is empty and links to nothing;
@@ -44,7 +47,8 @@ MISSED = 3e-5
 BASE, RATE, TOP = 1.1, 20.0, 255
 #: Standard errors of the estimate that a pair may lie under the threshold and still be checked.
 MARGIN = 4.0
-BLOCK = 2048
+#: Members of a block, and shingles of all of them, on average.
+BLOCK, BLOCK_SHINGLES = 2048, 1 << 21
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -144,8 +148,8 @@ def _bands(threshold: float):
             registers = np.frombuffer(b"".join(b.column("sketch").to_pylist()), np.uint8).reshape(len(b), REGISTERS)
             buckets = _buckets(registers, threshold)
             again = pa.array(np.repeat(np.arange(len(b)), buckets.shape[1]))
-            yield pa.RecordBatch.from_arrays([pa.array(buckets.ravel()), b.column("rep").take(again), b.column("copies").take(again)],
-                                             ["bucket", "rep", "copies"])
+            yield pa.RecordBatch.from_arrays([pa.array(buckets.ravel()), *[b.column(c).take(again) for c in ("rep", "n_shingles", "copies")]],
+                                             ["bucket", "rep", "n_shingles", "copies"])
     return run
 
 
@@ -161,34 +165,61 @@ def _may_link(threshold: float):
     return run
 
 
-def _compare_block(threshold: float):
-    """Pairs of one block of outsiders with one block of their bucket that may link.
+def linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two full shingle sets reach the threshold."""
+    both = np.concatenate([x, y])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
 
-    A pair that shares several buckets is given by the first band it shares.
+
+def _members(width: int):
+    """The full shingle set of each text, as bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for first, sets in shingle_sets(b.column("text"), width):
+                yield pa.RecordBatch.from_arrays([b.column("id").slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
+                                                  pa.array([s.tobytes() for s in sets], pa.binary())], ["rep", "n_shingles", "members"])
+    return run
+
+
+def _link_block(percent: int):
+    """Links between one block of outsiders and one block of their bucket that join two components.
+
+    Components that a link has joined are one from then on, so a block gives
+    fewer links than it has members. A pair that shares several buckets is
+    compared in the first band it shares.
     """
+    threshold = percent / 100
+
     def run(block: pd.DataFrame) -> pd.DataFrame:
         band, length = None, banding(threshold)[1]
         outside, inside = block[block.outside], block[~block.outside]
         found = []
         if len(outside) and len(inside):
             y = np.frombuffer(b"".join(inside.sketch), np.uint8).reshape(len(inside), -1)
-            m, comp, rep = inside.n_shingles.to_numpy(float), inside.component.to_numpy(), inside.rep.to_numpy()
-            for x, n, own, me, bucket in zip(outside.sketch, outside.n_shingles, outside.component, outside.rep, outside.bucket):
-                x = np.frombuffer(x, np.uint8)
+            m, comp, rep = inside.n_shingles.to_numpy(float), inside.component.to_numpy(copy=True), inside.rep.to_numpy()
+            own, sets = outside.component.to_numpy(copy=True), inside.members.to_numpy()
+            for i, (x, n, me, bucket, members) in enumerate(zip(outside.sketch, outside.n_shingles, outside.rep, outside.bucket, outside.members)):
+                x, members = np.frombuffer(x, np.uint8), np.frombuffer(members, np.uint64)
                 if band is None:
                     band = int(np.flatnonzero(_buckets(x[None], threshold)[0] == bucket)[0])
-                some = np.flatnonzero((comp != own) & (np.minimum(m, n) >= threshold * np.maximum(m, n)))
+                some = np.flatnonzero((comp != own[i]) & (np.minimum(m, n) >= threshold * np.maximum(m, n)))
                 z = y[some]
                 equal = z == x
-                some_equal = equal.sum(1)
-                near = some_equal >= (_floor(threshold) - 0.02) * len(x)
+                near = equal.sum(1) >= (_floor(threshold) - 0.02) * len(x)
                 some, z, equal = some[near], z[near], equal[near]
                 fresh = ~equal[:, :band * length].reshape(len(some), band, length).all(2).any(1)
                 some, z = some[fresh], z[fresh]
-                if len(some):
-                    some = some[similarity(z, x, m[some], np.full(len(some), float(n))) >= _floor(threshold)]
-                    found.append(pd.DataFrame({"a": me, "b": rep[some]}))
-        return pd.concat(found) if found else pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64")})
+                if not len(some):
+                    continue
+                for k in some[similarity(z, x, m[some], np.full(len(some), float(n))) >= _floor(threshold)]:
+                    other = comp[k]
+                    if other != own[i] and linked(members, np.frombuffer(sets[k], np.uint64), percent):
+                        found.append((me, rep[k]))
+                        comp[comp == other] = own[i]
+                        own[own == other] = own[i]
+        return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
     return run
 
 
@@ -197,13 +228,7 @@ def _settle(percent: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sets = [[s for _, part in shingle_sets(b.column(c), width) for s in part] for c in ("text_a", "text_b")]
-            keep = []
-            for x, y in zip(*sets):
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield b.select(["a", "b"]).filter(pa.array([linked(x, y, percent) for x, y in zip(*sets)], pa.bool_()))
     return run
 
 
@@ -225,38 +250,39 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     sketches = written(known.join(reps.select(F.col("rep").alias("id"), *marks, "copies"), ["id", *marks])
                        .select(F.col("id").alias("rep"), "n_shingles", "copies", "sketch").distinct(), "representative-sketches")
 
-    members = sketches.select("rep", "copies", "sketch").mapInArrow(_bands(threshold), "bucket long, rep long, copies long")
+    members = sketches.mapInArrow(_bands(threshold), "bucket long, rep long, n_shingles long, copies long")
     hubs = members.groupBy("bucket").agg(F.max(F.struct("copies", (-F.col("rep")).alias("least"))).alias("hub"), F.count("*").alias("size"))
-    buckets = written(members.join(hubs.where("size > 1"), "bucket").select("bucket", "rep", (-F.col("hub.least")).alias("hub")), "buckets")
-
-    def settled(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are links on full sets."""
-        pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-        named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        # Only the candidates' texts are moved, once their ids are few enough to send to every task.
-        named = sized_broadcast(written(named, "candidate-ids"))
-        bodies = written(base.join(named, "id").groupBy("id").agg(F.min("text").alias("text")), "candidate-texts")
-        both = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-        return written(both.mapInArrow(_settle(percent, width), "a long, b long"), "links")
+    buckets = written(members.join(hubs.where("size > 1"), "bucket").select("bucket", "rep", "n_shingles", (-F.col("hub.least")).alias("hub")), "buckets")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        """The rows of ``docs`` with one of the ids. Only their texts are moved, once the ids are few enough to send to every task."""
+        return base.join(sized_broadcast(written(ids.toDF("id").distinct(), "candidate-ids")), "id")
 
     side = sketches.select("rep", "n_shingles", "sketch")
     first = buckets.where("rep <> hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
     first = first.join(side.toDF("a", "n_a", "sketch_a"), "a").join(side.toDF("b", "n_b", "sketch_b"), "b")
-    links = settled(first.mapInArrow(_may_link(threshold), "a long, b long"))
+    pairs = written(first.mapInArrow(_may_link(threshold), "a long, b long"), "candidates")
+    bodies = written(texts_of(pairs.select("a").union(pairs.select("b"))).groupBy("id").agg(F.min("text").alias("text")), "candidate-texts")
+    both = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
+    links = written(both.mapInArrow(_settle(percent, width), "a long, b long"), "links")
 
     joined = written(connected_components(links, "a", "b"), "components")
     named = buckets.join(joined.toDF("rep", "component"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     named = named.join(joined.toDF("hub", "hub_component"), "hub", "left").withColumn("outside", F.col("component") != F.coalesce("hub_component", "hub"))
-    named = written(named.select("bucket", "rep", "component", "outside"), "bucket-members")
+    named = written(named.select("bucket", "rep", "n_shingles", "component", "outside"), "bucket-members")
     # A bucket with one outsider and its hub alone has been compared already.
-    split = named.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("outside").alias("out")).where("out > 0 AND size > 2")
-    blocks = F.ceil(F.col("out") / BLOCK), F.ceil(F.col("size") / BLOCK)
-    cells = named.join(split.select("bucket", blocks[0].alias("rows"), blocks[1].alias("columns")), "bucket").join(side, "rep")
+    weight = lambda of: F.ceil(F.greatest(F.count_if(of) / BLOCK, F.sum(F.when(of, F.col("n_shingles"))) / BLOCK_SHINGLES))
+    split = named.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("outside").alias("out"), weight(F.col("outside")).alias("rows"),
+                                        weight(F.lit(True)).alias("columns")).where("out > 0 AND size > 2")
+    cells = written(named.join(split.select("bucket", "rows", "columns"), "bucket"), "split-buckets")
+    sets = texts_of(cells.select("rep")).mapInArrow(_members(width), "rep long, n_shingles long, members binary")
+    sets = sets.groupBy("rep", "n_shingles").agg(F.min("members").alias("members"))
+    cells = cells.join(written(side.toDF("rep", "n_shingles", "sketch").join(sets, ["rep", "n_shingles"]), "split-sets"), ["rep", "n_shingles"])
     spread = lambda n: F.pmod(F.xxhash64("rep"), F.col(n))
     left = cells.where("outside").withColumn("row", spread("rows")).withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)))
     right = cells.withColumn("column", spread("columns")).withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)))
     cells = left.unionByName(right.withColumn("outside", F.lit(False)))
-    late = settled(cells.groupBy("bucket", "row", "column").applyInPandas(_compare_block(threshold), "a long, b long"))
+    late = written(cells.groupBy("bucket", "row", "column").applyInPandas(_link_block(percent), "a long, b long"), "late-links")
 
     final = connected_components(links.union(late), "a", "b") if not late.isEmpty() else joined
     classes = reps.join(final.toDF("rep", "component"), "rep", "left").select(*marks, F.coalesce("component", "rep").alias("component"))
