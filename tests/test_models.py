@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from povista.models import boosting, delay as D
+from povista.models import boosting, delay as D, reasons
 from povista.models import ghost as G
 from povista.models.codes import CodeTable
 from povista.models.forest import IsolationForest, average_path
@@ -190,3 +190,15 @@ def test_drift_is_zero_on_unchanged_data(spark, sf001):
     assert set(rows) == {"auc", "log_loss", "accuracy", "rows"}
     for m in ("auc", "log_loss", "accuracy", "rows"):
         assert abs(rows[m]["change"]) < 1e-9, m
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3, 6])
+def test_contributions_by_subtree_are_those_of_its_leaves(depth):
+    rng, low, leaves = np.random.default_rng(depth), min(2, depth), 1 << depth
+    table = reasons.shares(rng.integers(0, 5, leaves - 1), rng.normal(size=leaves), rng.integers(0, 9, leaves), 5)
+    goes_right = rng.integers(0, 2, (50, leaves - 1))
+    node, right = reasons.paths(depth)
+    each = table[np.arange(leaves), (goes_right[:, node] == right) @ (1 << np.arange(depth))].sum(1)
+    weights, start = reasons.lookup(depth, low)
+    entry = (goes_right @ weights + start).astype(int)
+    assert np.allclose(reasons.by_subtree(table, low)[np.arange(len(start)), entry].sum(1), each, atol=1e-12)
