@@ -32,30 +32,25 @@ from povista.llm.wavelet import WaveletMatrix
 from povista.llm.words import text_slices
 
 SHARD_TOKENS = 1 << 21
-#: Distinct parts of words whose ids a worker remembers, about 200 bytes each; a full memory starts over.
-REMEMBERED = 100_000
+#: Distinct parts of words after which a worker starts a new memory of their ids, about 200 bytes each.
+REMEMBERED = 200_000
 #: Text encoded at a time; a longer text is encoded alone.
-ENCODED_BYTES = 6 << 20
+ENCODED_BYTES = 10 << 20
+#: Distinct words that are taken apart at a time.
+WORDS_AT_A_TIME = 1 << 14
 
 
-#: Words of ASCII marks and Latin-1 letters, and their parts in lower case: letters, digits one by one, runs of marks.
-_LATIN = re.compile(r"[!-&(-;=-~À-ÖØ-öø-ÿ]+")
-_PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: Words of ASCII marks and Latin-1 letters. Those with an apostrophe are left out, as are those with ``<``, which may begin a special token.
+_LATIN = "^[!-&(-;=-~À-ÖØ-öø-ÿ]+$"
+#: Parts of such words in lower case, which stand on a line each: letters, digits one by one, runs of marks, and the ends of lines.
+_PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|\n|[^\na-z0-9ß-öø-ÿ]+")
 #: A part that needs no normalising or splitting before the tokenizer's model.
 _SINGLE = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
 _MARKS = "!\"#$%&()*+,-./:;=?@[]^_{|}~"
 
 
-def word_parts(word: str) -> list[str]:
-    """Parts of a word whose ids, one after another, are the word's ids.
-
-    Words with an apostrophe stay whole, as do those with ``<``, which may
-    begin a special token; of words in other scripts only the marks at the end come off.
-    """
-    if word.isascii() and word.isalpha():
-        return [word.lower()]
-    if _LATIN.fullmatch(word):
-        return _PARTS.findall(word.lower())
+def marks_apart(word: str) -> list[str]:
+    """A word in any script and the marks at its end, if their ids, one after another, are those of the whole."""
     core = word.rstrip(_MARKS)
     # The last letter may turn into a letter and an accent, which would belong to the marks.
     apart = "<" not in word and len(core) < len(word) and core[-1:].lower()[-1:].isalpha()
@@ -63,22 +58,30 @@ def word_parts(word: str) -> list[str]:
 
 
 class Remembered(dict):
-    """Values worked out when they are first asked for."""
+    """Values worked out when they are first asked for, unless the memory ``before`` this one has them."""
 
-    def __init__(self, make):
-        self.make = make
+    def __init__(self, make, before: dict | None = None):
+        self.make, self.before = make, before or {}
 
     def __missing__(self, key):
-        value = self[key] = self.make(key)
+        value = self.before.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
         return value
 
+    def renewed(self) -> "Remembered":
+        """An empty memory that still knows what this one holds, but not what came before it."""
+        self.before = {}
+        return Remembered(self.make, self)
+
 
 class WordEncoder:
     """Ids of whole texts from a ``tokenizers`` file, each distinct word of a slice looked up once.
 
     Words are encoded apart if the tokenizer drops white space before it splits
-    words, and in parts if it splits them as :func:`word_parts` does; both are
-    checked against the library when the encoder is made.
+    words, and in parts if it splits them as ``_PARTS`` does; both are checked
+    against the library when the encoder is made.
     """
 
     def __init__(self, path: str):
@@ -86,26 +89,40 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
         self.parts = Remembered(self._part_ids)
         trial = "A word, another\n\tWORD's end.  2 x. 7, ab12## c-d_e *** 19.5 (Überall), qxzvkw"
         whole, words = self._ids(trial), trial.split()
         self.by_word = whole == b"".join(map(self._ids, words))
-        self.by_part = whole == b"".join(map(self._word_ids, words))
+        self.by_part = whole == b"".join(self._ids_by_part(pa.array(words)).to_pylist())
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _part_ids(self, part: str) -> bytes:
-        if not _SINGLE.fullmatch(part):
-            return self._ids(part)
-        spelled = part if part.isascii() else part.translate(self.spelling)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
-
-    def _word_ids(self, word: str) -> bytes:
-        parts = word_parts(word)
-        return self.parts[parts[0]] if len(parts) == 1 else b"".join(map(self.parts.__getitem__, parts))
+        spelled = part
+        if not (part.isascii() and part.isalpha() and part.islower()):
+            if not _SINGLE.fullmatch(part):
+                return self._ids(part)
+            spelled = part.translate(self.spelling)
+        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+
+    def _ids_by_part(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, those of Latin letters taken apart all at once."""
+        latin = pc.match_substring_regex(words, _LATIN)
+        lines = "".join([f"{w}\n" for w in words.filter(latin).to_numpy(zero_copy_only=False)])
+        parts = _PARTS.findall(lines.lower())
+        ids = pa.array([b"" if p == "\n" else self.parts[p] for p in parts], pa.large_binary())
+        # The ids of a word's parts lie one after another, so only the ends of words are kept.
+        _, ends, data = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[[0] + [i for i, p in enumerate(parts, 1) if p == "\n"]]
+        joined = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
+        others = words.filter(pc.invert(latin)).to_pylist()
+        others = pa.array([b"".join([self.parts[p] for p in marks_apart(w)]) for w in others], pa.large_binary())
+        order = np.argsort(~latin.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([joined, others]).take(pa.array(np.argsort(order)))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Little-endian 32-bit ids of each text; a null text has none."""
@@ -113,11 +130,12 @@ class WordEncoder:
         if not self.by_word:
             return [self._ids(t) for t in texts.to_pylist()]
         if len(self.parts) > REMEMBERED:
-            self.parts.clear()
+            self.parts = self.parts.renewed()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        word_ids = self._word_ids if self.by_part else self._ids
-        ids = pa.array(map(word_ids, words.dictionary.to_pylist()), pa.large_binary(), size=len(words.dictionary)).take(words.indices)
+        look_up = self._ids_by_part if self.by_part else lambda some: pa.array(map(self._ids, some.to_pylist()), pa.large_binary(), size=len(some))
+        known = [words.dictionary.slice(i, WORDS_AT_A_TIME) for i in range(0, len(words.dictionary), WORDS_AT_A_TIME)]
+        ids = pa.concat_arrays([pa.array([], pa.large_binary()), *map(look_up, known)]).take(words.indices)
         # The ids of all words lie one after another; each text's are cut out.
         _, ends, data = ids.buffers()
         cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)

@@ -12,11 +12,18 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
 MAGIC = b"WVMX1\0"
 _WORD = 512
 
 
+def _where(chosen: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The chosen ids; Arrow goes through them faster than NumPy."""
+    mask = pa.Array.from_buffers(pa.bool_(), len(ids), [None, pa.py_buffer(np.packbits(chosen, bitorder="little"))])
+    return pa.array(ids).filter(mask).to_numpy()
+
+
 class WaveletMatrix:
     """Ids as bit planes; ``planes`` holds each plane's bits packed into bytes."""
 
@@ -37,7 +44,7 @@ class WaveletMatrix:
             bit = (ids & ids.dtype.type(1 << k)).astype(bool)
             planes.append(np.packbits(bit))
             if k:
-                ids = np.concatenate([ids.take(np.flatnonzero(~bit)), ids.take(np.flatnonzero(bit))])
+                ids = np.concatenate([_where(~bit, ids), _where(bit, ids)])
         return cls(len(ids), planes)
 
     def _rank(self, level: int, i: int) -> int:

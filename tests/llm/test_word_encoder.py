@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from povista.llm import tokenfile
 from povista.llm.tokenfile import WordEncoder
 
 
@@ -28,3 +29,14 @@ def test_ids_of_many_texts_stay_apart():
     for kind in (pa.string(), pa.large_string()):
         assert encoder.encode(pa.array(texts, kind)[1:]) == [library_ids(encoder, t or "") for t in texts[1:]]
     assert encoder.encode(pa.array([], pa.string())) == []
+
+
+def test_part_ids_outlast_a_full_memory(monkeypatch):
+    monkeypatch.setattr(tokenfile, "REMEMBERED", 2)
+    monkeypatch.setattr(tokenfile, "WORDS_AT_A_TIME", 3)
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    made, make = [], encoder._part_ids
+    encoder.parts = tokenfile.Remembered(lambda part: made.append(part) or make(part))
+    for text in ("some common words", "common words, again", "again 中文 it's common, again"):
+        assert encoder.encode(pa.array([text])) == [library_ids(encoder, text)]
+    assert made == ["some", "common", "words", ",", "again", "中文", "it's"]
