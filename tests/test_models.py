@@ -4,6 +4,7 @@ import datetime as dt
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,23 @@ def test_auc_counts_ties_half(spark):
     assert roc_auc(df, "y", "s") == 0.875
 
 
+def test_cross_validation_scores_every_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    class Counted:
+        def probability(self):
+            @F.pandas_udf("double")
+            def score(x: pd.Series) -> pd.Series:
+                scored.add(len(x))
+                return x
+            return score("s")
+
+    rows = [(0, 0, 0.1), (0, 0, 0.5), (0, 1, 0.5), (0, 1, 0.9), (1, 0, 0.2), (1, 1, 0.3), (2, 1, 0.7)]
+    metrics = dict(D.cv_metrics(spark.createDataFrame(rows, "fold int, label int, s double"), [Counted()] * 3))
+    assert metrics == {"cv_auc_mean": 0.9375, "cv_auc_std": 0.0625}
+    assert scored.value == len(rows)
+
+
 def test_classification_report_zero_division(spark):
     rep = {r["cls"]: r for r in classification_report([(0, 0, 5), (0, 1, 0), (1, 0, 3), (1, 1, 0)])}
     assert rep["1"]["precision"] == 0.0 and rep["accuracy"]["precision"] == 5 / 8
