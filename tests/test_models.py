@@ -1,6 +1,8 @@
 """Model invariants: probabilities, reloads, batch independence, outliers."""
 
 import datetime as dt
+import sys
+import types
 from itertools import combinations
 
 import numpy as np
@@ -95,6 +97,35 @@ def test_all_trees_grow_in_one_job(spark, monkeypatch):
     assert 0 < jobs[12] == jobs[2]
 
 
+def test_sums_of_one_group_travel_while_the_next_is_worked_on():
+    done = []
+
+    class Recorded:
+        def give(self, work, part):
+            done.append(f"give {work}")
+
+        def take(self, work, part):
+            done.append(f"take {work}")
+            return 10 * part
+
+    def work(start):
+        first = yield start
+        return first + (yield start + 1)
+
+    assert boosting._in_turn([work(1), work(5)], Recorded()) == [30, 110]
+    assert done == ["give 0", "give 1", "take 0", "give 0", "take 1", "give 1", "take 0", "take 1"]
+
+
+def test_settings_of_a_module_that_only_the_caller_has(spark, monkeypatch):
+    """Tasks may run where no module of the caller can be imported."""
+    module = types.ModuleType("module_of_the_caller")
+    exec("from povista.models.boosting import BoostParams\nclass Settings(BoostParams): pass", module.__dict__)
+    monkeypatch.setitem(sys.modules, module.__name__, module)
+    df = planted(spark, 400)
+    model, = boosting.fit(df, ["a", "b", "c"], "y", "k", [F.lit(True)], df, module.Settings(trees=2, depth=2))
+    assert model.value.shape == (2, 4)
+
+
 def test_first_split_is_the_best_of_all(spark):
     df = planted(spark, 400)
     p = boosting.BoostParams(trees=1, depth=1, row_sampling=1.0, feature_sampling=1.0, l2=0.5)
